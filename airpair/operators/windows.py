@@ -103,13 +103,13 @@ def with_correlation(aligned: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     With a scope (for example the micro-batch) the statistic is a window
     function partitioned by the scope: rows per scope are windows, not
     readings, so each partition stays small.  Without a scope the statistic is
-    one global aggregate, a single row, joined to every row.
+    one global aggregate evaluated as a scalar subquery and attached to every row.
     """
     if scope:
         w = Window.partitionBy(*scope)
         return aligned.withColumn("temperature_pm25_correlation", pearson(F.col("avg_temperature"), F.col("avg_pm2_5"), window=w))
-    stat = aligned.agg(pearson(F.col("avg_temperature"), F.col("avg_pm2_5")).alias("temperature_pm25_correlation"))
-    return aligned.crossJoin(F.broadcast(stat))
+    stat = aligned.agg(pearson(F.col("avg_temperature"), F.col("avg_pm2_5")))
+    return aligned.withColumn("temperature_pm25_correlation", stat.scalar())
 
 
 def correlation_by(aligned: DataFrame, keys: Sequence[str], count_name: str = "windows") -> DataFrame:
