@@ -8,9 +8,79 @@ from pyspark.sql import functions as F
 from airpair.config import Profile, use_utc
 from airpair.functions.expressions import sorted_json
 from airpair.operators import ingest, pipeline, windows
+from airpair.plans.common import VALID_READINGS_SQL, sql_half_up_mean, sql_pearson, sql_window
 from airpair.sources.tables import sensor_messages
 
 
+def _sides_sql(window: str, scope: str = "") -> str:
+    by = f"{scope}, " if scope else ""
+    thi = "sign(100 * m1k + 5 * m2k) * ((abs(100 * m1k + 5 * m2k) + 50) // 100)"
+    return f"""WITH {VALID_READINGS_SQL},
+sides AS (
+    SELECT {by}{window} AS window_start,
+        sum(CASE WHEN topic = 'weather-sensors' THEN m1k END) AS ts, sum(CASE WHEN topic = 'weather-sensors' THEN m2k END) AS hs,
+        sum(CASE WHEN topic = 'weather-sensors' THEN {thi} END) AS xs,
+        count(CASE WHEN topic = 'weather-sensors' THEN 1 END) AS weather_record_count,
+        sum(CASE WHEN topic = 'particulate-matter' THEN m1k END) AS p25s, sum(CASE WHEN topic = 'particulate-matter' THEN m2k END) AS p10s,
+        count(CASE WHEN topic = 'particulate-matter' THEN 1 END) AS pm_record_count
+    FROM readings GROUP BY ALL
+),
+aligned AS (
+    SELECT {by}window_start,
+        {sql_half_up_mean('ts', 'weather_record_count')} AS avg_temperature,
+        {sql_half_up_mean('hs', 'weather_record_count')} AS avg_humidity,
+        {sql_half_up_mean('xs', 'weather_record_count')} AS avg_temperature_humidity_index,
+        weather_record_count,
+        {sql_half_up_mean('p25s', 'pm_record_count')} AS avg_pm2_5,
+        {sql_half_up_mean('p10s', 'pm_record_count')} AS avg_pm10,
+        pm_record_count
+    FROM sides WHERE weather_record_count > 0 AND pm_record_count > 0
+)"""
+
+
+# Windows of 10 seconds with both topics, over the whole table.
+ALIGNED_WINDOWS_SQL = _sides_sql(sql_window(10)) + "\nSELECT * FROM aligned"
+
+# Hourly aligned windows, each with the correlation across all hours.
+HOURLY_WINDOW_CORRELATION_SQL = _sides_sql(sql_window(3600)) + f"""
+SELECT *, (SELECT {sql_pearson('avg_temperature', 'avg_pm2_5')} FROM aligned) AS temperature_pm25_correlation FROM aligned"""
+
+# The streaming job's rows: windows aligned within each batch, with the batch's correlation.
+SENSOR_STREAM_ETL_SQL = _sides_sql(sql_window(10), "batch_id") + f""",
+stats AS (SELECT batch_id, {sql_pearson('avg_temperature', 'avg_pm2_5')} AS temperature_pm25_correlation FROM aligned GROUP BY batch_id)
+SELECT window_start, avg_temperature, avg_humidity, avg_temperature_humidity_index, avg_pm2_5, avg_pm10,
+       weather_record_count, pm_record_count, batch_id, temperature_pm25_correlation, 'single_node' AS execution_mode
+FROM aligned JOIN stats USING (batch_id)"""
+
+# Per batch with output: windows and the batch's correlation.
+BATCH_CORRELATIONS_SQL = _sides_sql(sql_window(10), "batch_id") + f"""
+SELECT batch_id, count(*) AS windows, {sql_pearson('avg_temperature', 'avg_pm2_5')} AS temperature_pm25_correlation
+FROM aligned GROUP BY batch_id"""
+
+# Per batch: envelope rows and joined windows.
+BATCH_WINDOW_COUNTS_SQL = _sides_sql(sql_window(10), "batch_id") + """
+SELECT m.batch_id, m.input_rows, coalesce(a.output_rows, 0) AS output_rows
+FROM (SELECT batch_id, count(*) AS input_rows FROM sensor_messages GROUP BY batch_id) m
+LEFT JOIN (SELECT batch_id, count(*) AS output_rows FROM aligned GROUP BY batch_id) a USING (batch_id)"""
+
+# Windows with readings of one topic only.
+UNMATCHED_WINDOWS_SQL = _sides_sql(sql_window(10)) + """
+SELECT window_start, CASE WHEN weather_record_count > 0 THEN 'weather' ELSE 'pm' END AS side,
+       greatest(weather_record_count, pm_record_count) AS readings
+FROM sides WHERE weather_record_count = 0 OR pm_record_count = 0"""
+
+# Weather and PM averages per 10-second window.
+WEATHER_BY_WINDOW_SQL = _sides_sql(sql_window(10)) + f"""
+SELECT window_start, {sql_half_up_mean('ts', 'weather_record_count')} AS avg_temperature,
+       {sql_half_up_mean('hs', 'weather_record_count')} AS avg_humidity,
+       {sql_half_up_mean('xs', 'weather_record_count')} AS avg_temperature_humidity_index, weather_record_count
+FROM sides WHERE weather_record_count > 0"""
+PM_BY_WINDOW_SQL = _sides_sql(sql_window(10)) + f"""
+SELECT window_start, {sql_half_up_mean('p25s', 'pm_record_count')} AS avg_pm2_5,
+       {sql_half_up_mean('p10s', 'pm_record_count')} AS avg_pm10, pm_record_count
+FROM sides WHERE pm_record_count > 0"""
+
+
 def _readings(spark: SparkSession, base_dir: str, distinct_positions: bool = False) -> DataFrame:
     use_utc(spark)
     return ingest.valid_readings(sensor_messages(spark, base_dir), distinct_positions=distinct_positions)

@@ -1,13 +1,22 @@
-"""DuckDB SQL stating what some queries return, used to check them over the same tables.
+"""DuckDB SQL stating what some queries return, collected from beside each query's code.
 
-Each statement reads the landed tables as views named after them.  The
-validation rules are restated with DuckDB's JSON functions; averages use
-the integer form of an exact half-up mean (values have at most three
-decimals), so results match Spark's decimal means exactly.
+Each statement reads the landed tables as views named after them.
 """
 
 from __future__ import annotations
 
 
 def reference_sql() -> dict[str, str]:
-    return {}
+    """Query name to DuckDB SQL."""
+    from airpair.plans import pipeline_queries as p
+
+    return {
+        "aligned_windows": p.ALIGNED_WINDOWS_SQL,
+        "hourly_window_correlation": p.HOURLY_WINDOW_CORRELATION_SQL,
+        "sensor_stream_etl": p.SENSOR_STREAM_ETL_SQL,
+        "batch_correlations": p.BATCH_CORRELATIONS_SQL,
+        "batch_window_counts": p.BATCH_WINDOW_COUNTS_SQL,
+        "unmatched_windows": p.UNMATCHED_WINDOWS_SQL,
+        "weather_by_window": p.WEATHER_BY_WINDOW_SQL,
+        "pm_by_window": p.PM_BY_WINDOW_SQL,
+    }
