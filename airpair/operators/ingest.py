@@ -121,7 +121,7 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
         .when(~(_finite(F.col("_v1")) & _finite(F.col("_v2"))), "bad_measure")
     )
     valid = F.col("reason").isNull()
-    return numbers.withColumn("reason", reason).select(
+    typed = numbers.withColumn("reason", reason).select(
         "topic", "partition", "offset", "batch_id", "arrival_time", "key_text", "value_text", "reason",
         F.when(valid, F.col("_sensor")).alias("sensor_id"),
         F.when(valid, F.col("_et")).alias("event_time"),
@@ -130,6 +130,9 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
         F.when(valid, F.col("_x1")).alias("measure_1_exact"),
         F.when(valid, F.col("_x2")).alias("measure_2_exact"),
     )
+    # A second one-element generator keeps a later filter on ``reason`` from
+    # being pushed below it, where it would repeat the whole verdict.
+    return typed.select(F.inline(F.array(F.struct(*typed.columns))))
 
 
 def valid_readings(messages: DataFrame, distinct_positions: bool = False) -> DataFrame:
