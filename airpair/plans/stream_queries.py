@@ -8,12 +8,13 @@ Working folders go under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airpair.config import Profile
 from airpair.operators.ingest import valid_readings
 from airpair.plans.common import messages
 from airpair.sources.topics import envelope_file_stream
-from airpair.streaming import archive, recovery, stateful, upsert
+from airpair.streaming import archive, recovery, stateful, upsert, watermarked
 from airpair.streaming.replay import stage_ranges
 from airpair.streaming.scratch import run_folder
 
@@ -65,3 +66,41 @@ def streaming_level_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_dedup_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct reading once, from its first arrival, de-duplicated by stream state."""
     return _stateful_run(spark, base_dir, "dedup", stateful.first_readings)
+
+
+def watermarked_window_join(spark: SparkSession, base_dir: str, delay: str = "30 seconds") -> DataFrame:
+    """Windows merged across micro-batches under an event-time watermark; late readings dropped."""
+    return _stateful_run(spark, base_dir, "watermarked", lambda r: watermarked.watermarked_windows(r, 10, delay))
+
+
+def throughput_benchmark_run(spark: SparkSession, base_dir: str, partitions: int = 4) -> DataFrame:
+    """Run the job single-node and distributed over the same replayed input; summarize each run.
+
+    Elapsed time is measured around each run on the driver; everything else
+    (output records, batches, windows, correlation, throughput) comes from
+    the run summary over the files each run wrote.
+    """
+    import time
+    from datetime import datetime, timezone
+
+    from airpair.operators.report import run_summary
+    from airpair.streaming.etl import read_output, start_etl
+
+    root = run_folder(spark, "throughput")
+    stage_ranges(messages(spark, base_dir), f"{root}/input")
+    runs, outputs = [], []
+    for order, profile in enumerate((Profile.single_node(), Profile.distributed(partitions)), start=1):
+        out = f"{root}/{profile.execution_mode}"
+        started = datetime.now(timezone.utc)
+        t0 = time.perf_counter()
+        start_etl(envelope_file_stream(spark, f"{root}/input"), out, f"{root}/checkpoint_{order}", profile,
+                  available_now=True).awaitTermination()
+        elapsed = time.perf_counter() - t0
+        runs.append((profile.execution_mode, profile.execution_mode, out, float(elapsed), profile.partitions, "available now", order, started))
+        outputs.append(read_output(spark, out, Profile()).select(
+            "window_start", "batch_id", "temperature_pm25_correlation", "execution_mode").withColumn(
+            "run_name", F.lit(profile.execution_mode)))
+    run_table = spark.createDataFrame(runs, "run_name string, execution_mode string, output_root string, elapsed_seconds double, "
+                                            "spark_partitions int, trigger_interval string, run_order int, started_at timestamp")
+    records = outputs[0].unionByName(outputs[1])
+    return run_summary(records, run_table).drop("run_order")

@@ -107,3 +107,14 @@ def test_dedup_keeps_first_arrival(spark, scratch):
         availableNow=True).start().awaitTermination()
     got = sorted((r.batch_id, r.offset) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [(0, 0), (1, 2)]
+
+
+def test_watermarked_mode_merges_split_windows_and_drops_late_rows(spark, scratch):
+    from airpair.streaming.watermarked import watermarked_windows
+
+    stage_ranges(split_case(spark), f"{scratch}/in", ranges=5)
+    stream = watermarked_windows(valid_readings(envelope_file_stream(spark, f"{scratch}/in")), 10, "30 seconds")
+    stream.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck").trigger(
+        availableNow=True).start().awaitTermination()
+    got = sorted((r.window_start[-9:-1], r.avg_temperature, r.avg_pm2_5) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [("10:00:00", 20.0, 5.0), ("10:00:10", 20.0, 7.0), ("10:01:40", 1.0, 1.0)]
