@@ -41,7 +41,6 @@ def lagged(weather_windows: DataFrame, pm_windows: DataFrame, lags=range(-6, 7),
     pairs = w.join(p, "_target")
     found = pairs.groupBy("lag").agg(F.count(F.lit(1)).alias("pairs"),
                                      pearson(F.col("avg_temperature"), F.col("avg_pm2_5")).alias("correlation"))
-    spark = weather_windows.sparkSession
-    every = spark.createDataFrame([(int(k),) for k in lags], "lag int")
+    every = weather_windows.sparkSession.range(1).select(F.explode(lag_values).alias("lag"))
     return every.join(found, "lag", "left").select(
         F.col("lag").cast("int"), F.coalesce("pairs", F.lit(0).cast("long")).alias("pairs"), "correlation")
