@@ -8,7 +8,43 @@ from pyspark.sql import functions as F
 from airpair.config import PM_TOPIC, WEATHER_TOPIC
 from airpair.functions.expressions import epoch_floor, exact_mean, window_label
 from airpair.operators import air_quality, correlation, windows
-from airpair.plans.common import readings
+from airpair.plans.common import VALID_READINGS_SQL, readings, sql_half_up_mean, sql_hour, sql_pearson, sql_window
+
+_LEVEL = ("CASE WHEN m1k <= 12000 THEN 'good' WHEN m1k <= 35400 THEN 'moderate' WHEN m1k <= 55400 THEN 'unhealthy_sensitive' "
+          "ELSE 'unhealthy' END")
+
+# Hourly distribution of PM readings over the levels.
+AIR_QUALITY_LEVEL_COUNTS_SQL = f"""WITH {VALID_READINGS_SQL},
+c AS (SELECT {sql_hour()} AS hour_start, {_LEVEL} AS air_quality_level, count(*) AS readings, count(DISTINCT sensor_id) AS sensors
+      FROM readings WHERE topic = 'particulate-matter' GROUP BY ALL)
+SELECT *, readings / sum(readings) OVER (PARTITION BY hour_start) AS share FROM c"""
+
+# PM counts and means by hour and level with subtotals and a grand total.
+AIR_QUALITY_ROLLUP_SQL = f"""WITH {VALID_READINGS_SQL},
+pm AS (SELECT {sql_hour()} AS hour_start, {_LEVEL} AS air_quality_level, m1k FROM readings WHERE topic = 'particulate-matter')
+SELECT hour_start, air_quality_level, CAST(grouping(hour_start) + grouping(air_quality_level) AS INTEGER) AS grouping_level,
+       count(*) AS readings, {sql_half_up_mean('sum(m1k)', 'count(*)')} AS mean_pm2_5
+FROM pm GROUP BY ROLLUP (hour_start, air_quality_level)"""
+
+# Nearest-rank hourly median and 95th percentile of PM2.5.
+HOURLY_PM_PERCENTILES_SQL = f"""WITH {VALID_READINGS_SQL},
+pm AS (SELECT {sql_hour()} AS hour_start, m1 FROM readings WHERE topic = 'particulate-matter'),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY m1) AS k, count(*) OVER (PARTITION BY hour_start) AS n FROM pm)
+SELECT hour_start, any_value(n) AS readings, min(CASE WHEN k >= ceil(n * 0.5) THEN m1 END) AS median_pm2_5,
+       min(CASE WHEN k * 100 >= n * 95 THEN m1 END) AS p95_pm2_5, max(m1) AS max_pm2_5
+FROM ranked GROUP BY hour_start"""
+
+# Pooled one-minute averages sliding every ten seconds.
+SLIDING_WINDOW_AVERAGES_SQL = f"""WITH {VALID_READINGS_SQL},
+fan AS (SELECT topic, m1k, CAST(floor(epoch(event_time) / 10) * 10 AS BIGINT) - 10 * k AS w
+        FROM readings, range(0, 6) t(k)),
+agg AS (SELECT w, sum(CASE WHEN topic = 'weather-sensors' THEN m1k END) AS ts, count(CASE WHEN topic = 'weather-sensors' THEN 1 END) AS weather_readings,
+               sum(CASE WHEN topic = 'particulate-matter' THEN m1k END) AS ps, count(CASE WHEN topic = 'particulate-matter' THEN 1 END) AS pm_readings
+        FROM fan GROUP BY w)
+SELECT strftime(make_timestamp(w * 1000000), '%Y-%m-%dT%H:%M:%SZ') AS window_start,
+       CASE WHEN weather_readings > 0 THEN {sql_half_up_mean('ts', 'weather_readings')} END AS avg_temperature,
+       CASE WHEN pm_readings > 0 THEN {sql_half_up_mean('ps', 'pm_readings')} END AS avg_pm2_5, weather_readings, pm_readings
+FROM agg"""
 
 
 def air_quality_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:

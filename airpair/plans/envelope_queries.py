@@ -5,7 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from airpair.operators import envelopes
-from airpair.plans.common import messages, readings
+from airpair.plans.common import VALID_READINGS_SQL, messages, readings, sql_hour, sql_window
+
+# Positions landed more than once.
+DUPLICATE_ENVELOPE_REPORT_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies FROM sensor_messages GROUP BY ALL HAVING count(*) > 1"""
+
+# Offset range, distinct offsets, extra copies and gaps per topic partition.
+TOPIC_OFFSET_RANGES_SQL = """
+SELECT topic, "partition", min("offset") AS min_offset, max("offset") AS max_offset, count(DISTINCT "offset") AS messages,
+       count(*) - count(DISTINCT "offset") AS copies,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets
+FROM sensor_messages GROUP BY ALL"""
+
+# Lateness buckets of valid readings, each position once.
+LATE_ARRIVAL_PROFILE_SQL = f"""WITH {VALID_READINGS_SQL},
+late AS (SELECT *, (epoch_us(arrival) - epoch_us(event_time)) / 1000000.0 AS lateness FROM positions)
+SELECT topic, {sql_hour()} AS hour_start,
+       CASE WHEN lateness < 0 THEN 'early' WHEN lateness < 10 THEN 'on_time' WHEN lateness < 600 THEN 'late' ELSE 'very_late' END AS bucket,
+       count(*) AS readings, max(lateness) AS max_lateness_seconds
+FROM late GROUP BY ALL"""
+
+# Windows whose readings carry several batch ids.
+SPLIT_WINDOWS_SQL = f"""WITH {VALID_READINGS_SQL},
+per_batch AS (
+    SELECT {sql_window(10)} AS window_start, batch_id, count(*) AS n,
+           count(CASE WHEN topic = 'weather-sensors' THEN 1 END) AS w, count(CASE WHEN topic = 'particulate-matter' THEN 1 END) AS p
+    FROM readings GROUP BY ALL)
+SELECT window_start, count(*) AS batches, sum(n) AS readings, count(CASE WHEN w > 0 AND p > 0 THEN 1 END) AS joined_batches
+FROM per_batch GROUP BY window_start HAVING count(*) > 1"""
+
+# Readings sent more than once under different offsets.
+REPLAYED_PAYLOADS_SQL = f"""WITH {VALID_READINGS_SQL}
+SELECT topic, sensor_id, event_time, m1 AS measure_1, m2 AS measure_2, count(*) AS messages,
+       min(arrival) AS first_arrival, max(arrival) AS last_arrival
+FROM positions GROUP BY topic, sensor_id, event_time, m1, m2 HAVING count(*) > 1"""
 
 
 def dedup_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:

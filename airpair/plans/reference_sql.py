@@ -8,9 +8,30 @@ from __future__ import annotations
 
 def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL."""
+    from airpair.plans import air_quality_queries as a
+    from airpair.plans import envelope_queries as e
     from airpair.plans import pipeline_queries as p
+    from airpair.plans import sensor_queries as s
 
     return {
+        "duplicate_envelope_report": e.DUPLICATE_ENVELOPE_REPORT_SQL,
+        "topic_offset_ranges": e.TOPIC_OFFSET_RANGES_SQL,
+        "late_arrival_profile": e.LATE_ARRIVAL_PROFILE_SQL,
+        "split_windows": e.SPLIT_WINDOWS_SQL,
+        "replayed_payloads": e.REPLAYED_PAYLOADS_SQL,
+        "sensor_activity": s.SENSOR_ACTIVITY_SQL,
+        "sensor_silence_gaps": s.SENSOR_SILENCE_GAPS_SQL,
+        "latest_reading_per_sensor": s.LATEST_READING_PER_SENSOR_SQL,
+        "per_sensor_window_averages": s.PER_SENSOR_WINDOW_AVERAGES_SQL,
+        "site_paired_windows": s.SITE_PAIRED_WINDOWS_SQL,
+        "site_correlations": s.SITE_CORRELATIONS_SQL,
+        "readings_outside_service": s.READINGS_OUTSIDE_SERVICE_SQL,
+        "fault_period_readings": s.FAULT_PERIOD_READINGS_SQL,
+        "level_transitions": s.LEVEL_TRANSITIONS_SQL,
+        "air_quality_level_counts": a.AIR_QUALITY_LEVEL_COUNTS_SQL,
+        "air_quality_rollup": a.AIR_QUALITY_ROLLUP_SQL,
+        "hourly_pm_percentiles": a.HOURLY_PM_PERCENTILES_SQL,
+        "sliding_window_averages": a.SLIDING_WINDOW_AVERAGES_SQL,
         "aligned_windows": p.ALIGNED_WINDOWS_SQL,
         "hourly_window_correlation": p.HOURLY_WINDOW_CORRELATION_SQL,
         "sensor_stream_etl": p.SENSOR_STREAM_ETL_SQL,

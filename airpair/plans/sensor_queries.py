@@ -8,7 +8,83 @@ from pyspark.sql import functions as F
 from airpair.config import PM_TOPIC
 from airpair.operators import sensors as ops
 from airpair.operators.windows import correlation_by
-from airpair.plans.common import faults, readings, sensors
+from airpair.plans.common import VALID_READINGS_SQL, faults, readings, sensors, sql_half_up_mean, sql_pearson, sql_window
+
+# Per sensor: readings, distinct times, event range and 10-second windows.
+SENSOR_ACTIVITY_SQL = f"""WITH {VALID_READINGS_SQL}
+SELECT topic, sensor_id, count(*) AS readings, count(DISTINCT event_time) AS distinct_times, min(event_time) AS first_event,
+       max(event_time) AS last_event, count(DISTINCT floor(epoch(event_time) / 10)) AS windows
+FROM positions WHERE sensor_id IS NOT NULL GROUP BY ALL"""
+
+# Consecutive distinct event times of a sensor more than 300 seconds apart.
+SENSOR_SILENCE_GAPS_SQL = f"""WITH {VALID_READINGS_SQL},
+times AS (SELECT DISTINCT topic, sensor_id, event_time FROM positions WHERE sensor_id IS NOT NULL),
+pairs AS (SELECT *, lag(event_time) OVER (PARTITION BY topic, sensor_id ORDER BY event_time) AS prev FROM times)
+SELECT topic, sensor_id, prev AS gap_start, event_time AS gap_end, (epoch_us(event_time) - epoch_us(prev)) / 1000000.0 AS gap_seconds
+FROM pairs WHERE prev IS NOT NULL AND (epoch_us(event_time) - epoch_us(prev)) > 300000000"""
+
+# Each sensor's latest reading (ties: broker time, partition, offset).
+LATEST_READING_PER_SENSOR_SQL = f"""WITH {VALID_READINGS_SQL}
+SELECT topic, sensor_id, event_time, m1 AS measure_1, m2 AS measure_2, part AS "partition", off AS "offset"
+FROM positions WHERE sensor_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY topic, sensor_id ORDER BY event_time DESC, arrival DESC, part DESC, off DESC) = 1"""
+
+# Exact means per sensor and one-minute window, copies included.
+PER_SENSOR_WINDOW_AVERAGES_SQL = f"""WITH {VALID_READINGS_SQL}
+SELECT topic, sensor_id, {sql_window(60)} AS window_start, {sql_half_up_mean('sum(m1k)', 'count(*)')} AS measure_1,
+       {sql_half_up_mean('sum(m2k)', 'count(*)')} AS measure_2, count(*) AS readings
+FROM readings WHERE sensor_id IS NOT NULL GROUP BY ALL"""
+
+_SITES = """sites AS (
+    SELECT lower(trim(sensor_id)) AS id, arg_max(site_code, installed_at) AS site_code FROM sensors GROUP BY 1
+)"""
+
+# Weather and PM paired per site and one-minute window.
+SITE_PAIRED_WINDOWS_SQL = f"""WITH {VALID_READINGS_SQL}, {_SITES},
+paired AS (
+    SELECT s.site_code, {sql_window(60)} AS window_start,
+           sum(CASE WHEN topic = 'weather-sensors' THEN m1k END) AS ts, count(CASE WHEN topic = 'weather-sensors' THEN 1 END) AS weather_readings,
+           sum(CASE WHEN topic = 'particulate-matter' THEN m1k END) AS ps, count(CASE WHEN topic = 'particulate-matter' THEN 1 END) AS pm_readings
+    FROM readings r JOIN sites s ON lower(trim(r.sensor_id)) = s.id GROUP BY ALL)
+SELECT site_code, window_start, {sql_half_up_mean('ts', 'weather_readings')} AS avg_temperature,
+       {sql_half_up_mean('ps', 'pm_readings')} AS avg_pm2_5, weather_readings, pm_readings
+FROM paired WHERE weather_readings > 0 AND pm_readings > 0"""
+
+# Per site, the correlation across its paired windows.
+SITE_CORRELATIONS_SQL = f"""SELECT site_code, count(*) AS windows, {sql_pearson('avg_temperature', 'avg_pm2_5')} AS temperature_pm25_correlation
+FROM ({SITE_PAIRED_WINDOWS_SQL}) GROUP BY site_code"""
+
+# Readings of registered sensors outside every service period.
+READINGS_OUTSIDE_SERVICE_SQL = f"""WITH {VALID_READINGS_SQL},
+marked AS (
+    SELECT r.topic, lower(trim(r.sensor_id)) AS sensor_id, r.event_time, r.part, r.off,
+           bool_or(s.installed_at <= r.event_time AND (s.retired_at IS NULL OR s.retired_at > r.event_time)) AS served
+    FROM positions r JOIN sensors s ON lower(trim(r.sensor_id)) = lower(trim(s.sensor_id))
+    GROUP BY r.topic, lower(trim(r.sensor_id)), r.event_time, r.part, r.off)
+SELECT topic, sensor_id, count(*) AS readings, min(event_time) AS first_event, max(event_time) AS last_event
+FROM marked WHERE NOT served GROUP BY ALL"""
+
+# Readings inside each reported fault period.
+FAULT_PERIOD_READINGS_SQL = f"""WITH {VALID_READINGS_SQL},
+hits AS (
+    SELECT f.fault_id, count(*) AS readings, {sql_half_up_mean('sum(r.m1k)', 'count(*)')} AS mean_measure_1,
+           min(r.m1) AS min_measure_1, max(r.m1) AS max_measure_1
+    FROM sensor_faults f JOIN positions r ON lower(trim(r.sensor_id)) = lower(trim(f.sensor_id))
+         AND f.fault_start <= r.event_time AND (f.fault_end IS NULL OR r.event_time < f.fault_end)
+    GROUP BY f.fault_id)
+SELECT f.fault_id, f.sensor_id, f.fault_kind, coalesce(h.readings, 0) AS readings, h.mean_measure_1, h.min_measure_1, h.max_measure_1
+FROM sensor_faults f LEFT JOIN hits h USING (fault_id)"""
+
+# Changes of a PM sensor's level between consecutive readings.
+LEVEL_TRANSITIONS_SQL = f"""WITH {VALID_READINGS_SQL},
+lv AS (
+    SELECT sensor_id, event_time, part, off,
+           CASE WHEN m1k <= 12000 THEN 'good' WHEN m1k <= 35400 THEN 'moderate' WHEN m1k <= 55400 THEN 'unhealthy_sensitive'
+                ELSE 'unhealthy' END AS level
+    FROM positions WHERE topic = 'particulate-matter' AND sensor_id IS NOT NULL),
+seq AS (SELECT *, lag(level) OVER (PARTITION BY sensor_id ORDER BY event_time, part, off) AS prev FROM lv)
+SELECT sensor_id, event_time, part AS "partition", off AS "offset", prev AS from_level, level AS to_level
+FROM seq WHERE prev IS NOT NULL AND prev <> level"""
 
 
 def sensor_activity(spark: SparkSession, base_dir: str) -> DataFrame:
