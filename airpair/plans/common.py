@@ -19,24 +19,29 @@ def readings(spark: SparkSession, base_dir: str, distinct_positions: bool = Fals
     return ingest.valid_readings(messages(spark, base_dir), distinct_positions=distinct_positions)
 
 
+def _landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    use_utc(spark)
+    return table(spark, base_dir, name)
+
+
 def sensors(spark: SparkSession, base_dir: str) -> DataFrame:
-    return table(spark, base_dir, "sensors")
+    return _landed(spark, base_dir, "sensors")
 
 
 def faults(spark: SparkSession, base_dir: str) -> DataFrame:
-    return table(spark, base_dir, "sensor_faults")
+    return _landed(spark, base_dir, "sensor_faults")
 
 
 def runs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return table(spark, base_dir, "runs")
+    return _landed(spark, base_dir, "runs")
 
 
 def result_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return table(spark, base_dir, "result_lines")
+    return _landed(spark, base_dir, "result_lines")
 
 
 def reading_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return table(spark, base_dir, "reading_lines")
+    return _landed(spark, base_dir, "reading_lines")
 
 
 # DuckDB statement of the valid readings of both topics, as a WITH clause.
