@@ -113,18 +113,24 @@ def stuck_runs(readings: DataFrame, min_readings: int = 10, chunk_seconds: int =
 def spike_scores(readings: DataFrame, min_readings: int = 20, threshold: float = 5.0) -> DataFrame:
     """Readings whose first measure lies more than ``threshold`` median absolute deviations from the sensor median.
 
-    Medians are nearest-rank and computed from (sensor, value) counts;
-    deviations use exact decimals so equal distances compare equal.
+    Median and MAD are nearest-rank and come from (sensor, value) counts:
+    the MAD is the weighted median of each distinct value's distance to the
+    median.  The readings are read once for the counts and once to flag
+    rows; deviations use exact decimals so equal distances compare equal.
     """
     r = named_sensors(readings).select(*SENSOR_KEYS, "partition", "offset", "event_time", "measure_1", "measure_1_exact")
-    med = nearest_rank(r, SENSOR_KEYS, "measure_1_exact", {"_med": 0.5}, count_name="_n").where(F.col("_n") >= min_readings)
-    dev = r.join(med, list(SENSOR_KEYS)).withColumn("_dev", F.abs(F.col("measure_1_exact") - F.col("_med")))
-    mad = nearest_rank(dev, SENSOR_KEYS, "_dev", {"_mad": 0.5})
-    scored = dev.join(mad, list(SENSOR_KEYS)).where(
-        (F.col("_mad") > 0) & (F.col("_dev") > F.lit(threshold).cast("decimal(10,4)") * F.col("_mad")))
+    counts = r.groupBy(*SENSOR_KEYS, "measure_1_exact").agg(F.count(F.lit(1)).alias("_n"))
+    med = nearest_rank(counts, SENSOR_KEYS, "measure_1_exact", {"_med": 0.5}, count_name="_total", weight="_n").where(
+        F.col("_total") >= min_readings)
+    dev = counts.join(med, list(SENSOR_KEYS)).select(
+        *SENSOR_KEYS, "_n", F.abs(F.col("measure_1_exact") - F.col("_med")).alias("_dev"))
+    mad = nearest_rank(dev, SENSOR_KEYS, "_dev", {"_mad": 0.5}, weight="_n")
+    stats = med.join(mad, list(SENSOR_KEYS)).where(F.col("_mad") > 0).select(*SENSOR_KEYS, "_med", "_mad")
+    d = F.abs(F.col("measure_1_exact") - F.col("_med"))
+    scored = r.join(stats, list(SENSOR_KEYS)).where(d > F.lit(threshold).cast("decimal(10,4)") * F.col("_mad"))
     return scored.select(
         "topic", "partition", "offset", "sensor_id", "event_time", "measure_1",
-        F.round(F.col("_dev") / F.col("_mad"), 3).cast("double").alias("score"),
+        F.round(d / F.col("_mad"), 3).cast("double").alias("score"),
     )
 
 
@@ -315,16 +321,19 @@ def asof_weather_for_pm(readings: DataFrame, sensors: DataFrame, lookback_second
 
     sited = with_site(readings, sensors, keep_unregistered=True)
     bucket = F.floor(F.unix_micros("event_time") / F.lit(lookback_seconds * 1_000_000))
-    pm = sited.where(F.col("topic") == PM_TOPIC).select(
-        "site_code", bucket.alias("_b"), "event_time", F.lit(1).alias("_kind"), "partition", "offset",
-        "sensor_id", F.col("measure_1").alias("pm2_5"), F.lit(None).cast("struct<t:timestamp,m1:double,m2:double>").alias("_wx"))
-    wx = sited.where((F.col("topic") == WEATHER_TOPIC) & F.col("site_code").isNotNull()).select(
-        "site_code", F.explode(F.array(bucket, bucket + 1)).alias("_b"), "event_time", F.lit(0).alias("_kind"),
-        "partition", "offset", F.lit(None).cast("string").alias("sensor_id"), F.lit(None).cast("double").alias("pm2_5"),
-        F.struct(F.col("event_time").alias("t"), F.col("measure_1").alias("m1"), F.col("measure_2").alias("m2")).alias("_wx"))
+    is_pm = F.col("topic") == PM_TOPIC
+    is_wx = (F.col("topic") == WEATHER_TOPIC) & F.col("site_code").isNotNull()
+    # One pass over the readings: PM rows stay in their bucket, weather rows
+    # are placed in their bucket and the next.
+    both = sited.where(is_pm | is_wx).select(
+        "site_code", F.explode(F.when(is_pm, F.array(bucket)).otherwise(F.array(bucket, bucket + 1))).alias("_b"),
+        "event_time", F.when(is_pm, 1).otherwise(0).alias("_kind"), "partition", "offset",
+        F.when(is_pm, F.col("sensor_id")).alias("sensor_id"), F.when(is_pm, F.col("measure_1")).alias("pm2_5"),
+        F.when(~is_pm, F.struct(F.col("event_time").alias("t"), F.col("measure_1").alias("m1"), F.col("measure_2").alias("m2"))).alias("_wx"),
+    )
     w = Window.partitionBy("site_code", "_b").orderBy("event_time", "_kind", "partition", "offset").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    both = pm.unionByName(wx).withColumn("_last", F.last("_wx", ignorenulls=True).over(w))
+    both = both.withColumn("_last", F.last("_wx", ignorenulls=True).over(w))
     found = both.where(F.col("_kind") == 1)
     near = F.col("_last").isNotNull() & (F.col("_last.t") >= F.col("event_time") - F.make_dt_interval(secs=F.lit(float(lookback_seconds))))
     return found.select(

@@ -24,6 +24,29 @@ def _landed(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return table(spark, base_dir, name)
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once under the session's checkpoint folder and continue from the written copy.
+
+    Ordered per-sensor operators read their input in several branches (rows
+    and per-chunk summaries); without this each branch would parse the
+    envelopes again.  The copy holds only the narrow parsed columns.
+    """
+    from airpair.streaming.scratch import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def sensor_readings(spark: SparkSession, base_dir: str, distinct_positions: bool = True) -> DataFrame:
+    """Valid readings with a sensor id, written once for operators that read them more than once."""
+    from pyspark.sql import functions as F
+
+    r = readings(spark, base_dir, distinct_positions=distinct_positions)
+    cols = ["topic", "partition", "offset", "batch_id", "arrival_time", "key_text", "sensor_id", "event_time",
+            "measure_1", "measure_2", "measure_1_exact", "measure_2_exact"]
+    return materialized(r.where(F.col("sensor_id").isNotNull()).select(*cols))
+
+
 def sensors(spark: SparkSession, base_dir: str) -> DataFrame:
     return _landed(spark, base_dir, "sensors")
 

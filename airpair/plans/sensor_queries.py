@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 from airpair.config import PM_TOPIC
 from airpair.operators import sensors as ops
 from airpair.operators.windows import correlation_by
-from airpair.plans.common import VALID_READINGS_SQL, faults, readings, sensors, sql_half_up_mean, sql_pearson, sql_window
+from airpair.plans.common import (
+    VALID_READINGS_SQL,
+    faults,
+    materialized,
+    readings,
+    sensor_readings,
+    sensors,
+    sql_half_up_mean,
+    sql_pearson,
+    sql_window,
+)
 
 # Per sensor: readings, distinct times, event range and 10-second windows.
 SENSOR_ACTIVITY_SQL = f"""WITH {VALID_READINGS_SQL}
@@ -94,12 +104,12 @@ def sensor_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sensor_silence_gaps(spark: SparkSession, base_dir: str, gap_seconds: float = 300) -> DataFrame:
     """Silences longer than the gap per sensor."""
-    return ops.sensor_silence_gaps(readings(spark, base_dir, distinct_positions=True), gap_seconds)
+    return ops.sensor_silence_gaps(sensor_readings(spark, base_dir), gap_seconds)
 
 
 def sensor_sessions(spark: SparkSession, base_dir: str, gap_seconds: float = 60) -> DataFrame:
     """Activity sessions per sensor."""
-    return ops.sensor_sessions(readings(spark, base_dir, distinct_positions=True), gap_seconds)
+    return ops.sensor_sessions(sensor_readings(spark, base_dir), gap_seconds)
 
 
 def latest_reading_per_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,12 +160,12 @@ def asof_weather_for_pm(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stuck_sensor_detection(spark: SparkSession, base_dir: str, min_readings: int = 10) -> DataFrame:
     """Runs of identical consecutive readings."""
-    return ops.stuck_runs(readings(spark, base_dir, distinct_positions=True), min_readings)
+    return ops.stuck_runs(sensor_readings(spark, base_dir), min_readings)
 
 
 def spike_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     """Readings far from their sensor's median by a robust score."""
-    return ops.spike_scores(readings(spark, base_dir, distinct_positions=True))
+    return ops.spike_scores(sensor_readings(spark, base_dir))
 
 
 def sensor_trend_slopes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -178,19 +188,19 @@ def clean_aligned_windows(spark: SparkSession, base_dir: str, window_seconds: in
 
 def level_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Changes of a PM sensor's air-quality level between consecutive readings."""
-    pm = readings(spark, base_dir, distinct_positions=True).where(F.col("topic") == PM_TOPIC)
+    pm = sensor_readings(spark, base_dir).where(F.col("topic") == PM_TOPIC)
     return ops.level_transitions(pm)
 
 
 def exceedance_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spells of one-minute windows above the unhealthy-for-sensitive threshold."""
     windows = ops.per_sensor_window_averages(readings(spark, base_dir), 60).where(F.col("topic") == PM_TOPIC)
-    return ops.exceedance_episodes(windows)
+    return ops.exceedance_episodes(materialized(windows))
 
 
 def gap_filled_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Regular one-minute series per sensor with interpolated gaps."""
-    return ops.gap_filled_series(ops.per_sensor_window_averages(readings(spark, base_dir), 60))
+    return ops.gap_filled_series(materialized(ops.per_sensor_window_averages(readings(spark, base_dir), 60)))
 
 
 def sensor_health_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -198,10 +208,11 @@ def sensor_health_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     from airpair.operators.ingest import parse_envelopes
     from airpair.plans.common import messages
 
-    activity = ops.sensor_activity(readings(spark, base_dir, distinct_positions=True)).select("topic", "sensor_id", "readings")
+    named = sensor_readings(spark, base_dir)
+    activity = ops.sensor_activity(named).select("topic", "sensor_id", "readings")
     rejected = parse_envelopes(messages(spark, base_dir)).where(F.col("reason").isNotNull()).groupBy(
         "topic", F.col("key_text").alias("sensor_id")).agg(F.count(F.lit(1)).alias("rejected"))
-    gaps = ops.sensor_silence_gaps(readings(spark, base_dir, distinct_positions=True), 300).groupBy("topic", "sensor_id").agg(
+    gaps = ops.sensor_silence_gaps(named, 300).groupBy("topic", "sensor_id").agg(
         F.count(F.lit(1)).alias("gaps"))
     reported = faults(spark, base_dir).where(F.col("fault_kind") != "suspected").groupBy(
         ops.normalized_id().alias("_id")).agg(F.count(F.lit(1)).alias("faults_reported"))
