@@ -9,6 +9,7 @@ from airpair.config import PM_TOPIC, WEATHER_TOPIC
 from airpair.functions.expressions import epoch_floor, exact_mean, window_label
 from airpair.operators import air_quality, correlation, windows
 from airpair.plans.common import VALID_READINGS_SQL, readings, sql_half_up_mean, sql_hour, sql_pearson, sql_window
+from airpair.plans.pipeline_queries import ALIGNED_WINDOWS_SQL
 
 _LEVEL = ("CASE WHEN m1k <= 12000 THEN 'good' WHEN m1k <= 35400 THEN 'moderate' WHEN m1k <= 55400 THEN 'unhealthy_sensitive' "
           "ELSE 'unhealthy' END")
@@ -34,6 +35,20 @@ SELECT hour_start, any_value(n) AS readings, min(CASE WHEN k >= ceil(n * 0.5) TH
        min(CASE WHEN k * 100 >= n * 95 THEN m1 END) AS p95_pm2_5, max(m1) AS max_pm2_5
 FROM ranked GROUP BY hour_start"""
 
+# The ten aligned 10-second windows with the highest mean PM2.5.
+TOP_POLLUTED_WINDOWS_SQL = f"""WITH aligned AS ({ALIGNED_WINDOWS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY avg_pm2_5 DESC, window_start ASC) AS INTEGER) AS rank, window_start, avg_pm2_5, avg_pm10,
+       avg_temperature, avg_humidity
+FROM aligned ORDER BY avg_pm2_5 DESC, window_start ASC LIMIT 10"""
+
+# PM sensors with at least 30 readings ranked by exact mean PM2.5.
+TOP_SENSORS_BY_PM_SQL = f"""WITH {VALID_READINGS_SQL},
+s AS (SELECT sensor_id, count(*) AS readings, sum(m1k) AS total, avg(CASE WHEN m1k > 55400 THEN 1.0 ELSE 0.0 END) AS unhealthy_share
+      FROM positions WHERE topic = 'particulate-matter' AND sensor_id IS NOT NULL GROUP BY sensor_id HAVING count(*) >= 30)
+SELECT CAST(row_number() OVER (ORDER BY total / readings DESC, sensor_id) AS INTEGER) AS rank, sensor_id, readings,
+       {sql_half_up_mean('total', 'readings')} AS mean_pm2_5, unhealthy_share
+FROM s ORDER BY total / readings DESC, sensor_id LIMIT 20"""
+
 # Pooled one-minute averages sliding every ten seconds.
 SLIDING_WINDOW_AVERAGES_SQL = f"""WITH {VALID_READINGS_SQL},
 fan AS (SELECT topic, m1k, CAST(floor(epoch(event_time) / 10) * 10 AS BIGINT) - 10 * k AS w

@@ -35,6 +35,22 @@ per_batch AS (
 SELECT window_start, count(*) AS batches, sum(n) AS readings, count(CASE WHEN w > 0 AND p > 0 THEN 1 END) AS joined_batches
 FROM per_batch GROUP BY window_start HAVING count(*) > 1"""
 
+# Per-batch monitoring figures.
+STREAM_BATCH_METRICS_SQL = f"""WITH {VALID_READINGS_SQL},
+per_window AS (
+    SELECT batch_id, floor(epoch(event_time) / 10) AS w,
+           count(CASE WHEN topic = 'weather-sensors' THEN 1 END) AS wv, count(CASE WHEN topic = 'particulate-matter' THEN 1 END) AS pv,
+           min(event_time) AS lo, max(event_time) AS hi, max((epoch_us(arrival) - epoch_us(event_time)) / 1000000.0) AS lag
+    FROM readings GROUP BY ALL),
+per_batch AS (
+    SELECT batch_id, sum(wv) AS weather_valid, sum(pv) AS pm_valid, count(CASE WHEN wv > 0 AND pv > 0 THEN 1 END) AS output_windows,
+           min(lo) AS min_event_time, max(hi) AS max_event_time, max(lag) AS max_lag_seconds
+    FROM per_window GROUP BY batch_id)
+SELECT m.batch_id, m.input_rows, coalesce(weather_valid, 0) AS weather_valid, coalesce(pm_valid, 0) AS pm_valid,
+       m.input_rows - coalesce(weather_valid, 0) - coalesce(pm_valid, 0) AS rejected, coalesce(output_windows, 0) AS output_windows,
+       min_event_time, max_event_time, max_lag_seconds
+FROM (SELECT batch_id, count(*) AS input_rows FROM sensor_messages GROUP BY batch_id) m LEFT JOIN per_batch USING (batch_id)"""
+
 # Readings sent more than once under different offsets.
 REPLAYED_PAYLOADS_SQL = f"""WITH {VALID_READINGS_SQL}
 SELECT topic, sensor_id, event_time, m1 AS measure_1, m2 AS measure_2, count(*) AS messages,

@@ -12,8 +12,17 @@ def reference_sql() -> dict[str, str]:
     from airpair.plans import envelope_queries as e
     from airpair.plans import pipeline_queries as p
     from airpair.plans import sensor_queries as s
+    from airpair.plans import stream_queries as t
 
     return {
+        "top_polluted_windows": a.TOP_POLLUTED_WINDOWS_SQL,
+        "top_sensors_by_pm": a.TOP_SENSORS_BY_PM_SQL,
+        "stream_batch_metrics": e.STREAM_BATCH_METRICS_SQL,
+        "stream_restart_recovery": t.STREAM_RESTART_RECOVERY_SQL,
+        "streaming_window_upsert": t.STREAMING_WINDOW_UPSERT_SQL,
+        "raw_message_archive": t.RAW_MESSAGE_ARCHIVE_SQL,
+        "streaming_dedup_readings": t.STREAMING_DEDUP_READINGS_SQL,
+        "streaming_level_alerts": t.STREAMING_LEVEL_ALERTS_SQL,
         "duplicate_envelope_report": e.DUPLICATE_ENVELOPE_REPORT_SQL,
         "topic_offset_ranges": e.TOPIC_OFFSET_RANGES_SQL,
         "late_arrival_profile": e.LATE_ARRIVAL_PROFILE_SQL,

@@ -11,6 +11,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airpair.config import Profile
+from airpair.plans.common import VALID_READINGS_SQL
+from airpair.plans.pipeline_queries import ALIGNED_WINDOWS_SQL, SENSOR_STREAM_ETL_SQL
+
+# After a failure and a restart, the output equals one uninterrupted run of the job.
+STREAM_RESTART_RECOVERY_SQL = SENSOR_STREAM_ETL_SQL
+
+# The per-window table after the whole stream equals the whole-table alignment.
+STREAMING_WINDOW_UPSERT_SQL = ALIGNED_WINDOWS_SQL
+
+# The archive holds every envelope exactly once, with its arrival date.
+RAW_MESSAGE_ARCHIVE_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestamp_type, batch_id, CAST("timestamp" AS DATE) AS arrival_date
+FROM sensor_messages"""
+
+# Each distinct reading from its first arrival.
+STREAMING_DEDUP_READINGS_SQL = f"""WITH {VALID_READINGS_SQL}
+SELECT topic, sensor_id, event_time, m1 AS measure_1, m2 AS measure_2, batch_id, part AS "partition", off AS "offset"
+FROM readings
+QUALIFY row_number() OVER (PARTITION BY topic, sensor_id, event_time, m1, m2 ORDER BY batch_id, part, off) = 1"""
+
+# Rises of a PM sensor's level to an unhealthy level, in batch order.
+STREAMING_LEVEL_ALERTS_SQL = f"""WITH {VALID_READINGS_SQL},
+ranked AS (
+    SELECT sensor_id, batch_id, event_time, part, off,
+           CASE WHEN m1k <= 12000 THEN 0 WHEN m1k <= 35400 THEN 1 WHEN m1k <= 55400 THEN 2 ELSE 3 END AS r
+    FROM positions WHERE topic = 'particulate-matter' AND sensor_id IS NOT NULL),
+seq AS (SELECT *, lag(r) OVER (PARTITION BY sensor_id ORDER BY batch_id, event_time, part, off) AS p FROM ranked)
+SELECT sensor_id, batch_id, event_time, part AS "partition", off AS "offset",
+       ['good', 'moderate', 'unhealthy_sensitive', 'unhealthy'][p + 1] AS from_level,
+       ['good', 'moderate', 'unhealthy_sensitive', 'unhealthy'][r + 1] AS to_level
+FROM seq WHERE p IS NOT NULL AND r >= 2 AND r > p"""
 from airpair.operators.ingest import valid_readings
 from airpair.plans.common import messages
 from airpair.sources.topics import envelope_file_stream
