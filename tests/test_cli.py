@@ -32,3 +32,13 @@ def test_publish_stream_and_report(spark, scratch):
     summary = {r.execution_name: r for r in spark.read.option("header", "true").csv(f"{scratch}/csv").collect()}
     assert summary["single"].output_records == "2" and summary["single"].throughput_records_per_second == "0.5"
     assert summary["none"].output_records == "0"
+
+
+def test_feed_files_are_numbered_by_physical_line(spark, scratch):
+    from airpair.sources.feeds import scan_feed_files
+
+    os.makedirs(f"{scratch}/incoming/pm")
+    with open(f"{scratch}/incoming/pm/c.jsonl", "w") as f:
+        f.write('{"a": 1}\n\n{"a": 2}\r\n')
+    rows = sorted((r.line_no, r.line) for r in scan_feed_files(spark, f"{scratch}/incoming").collect())
+    assert rows == [(1, '{"a": 1}'), (2, ""), (3, '{"a": 2}\r')]
