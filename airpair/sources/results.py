@@ -29,7 +29,7 @@ def scan_result_files(spark: SparkSession, roots: list[str]) -> DataFrame:
     present = [r for r in roots if jvm.org.apache.hadoop.fs.Path(r).getFileSystem(conf).exists(jvm.org.apache.hadoop.fs.Path(r))]
     if not present:
         return spark.createDataFrame([], LINE_SCHEMA)
-    files = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(present)
+    files = spark.read.option("recursiveFileLookup", "true").text(present, wholetext=True)
     # A file ending in a newline has no line after that newline.
     body = F.regexp_replace(F.col("value"), "\n$", "")
     lines = files.select(F.input_file_name().alias("path"), F.posexplode(F.split(body, "\n")).alias("_i", "line"))
