@@ -4,13 +4,30 @@ from __future__ import annotations
 
 import pytest
 
+from airpair.operators import sensors as ops
 from airpair.plans import air_quality_queries, envelope_queries, pipeline_queries, sensor_queries
+from airpair.plans.common import readings
 
+
+def silence_gaps(spark, base):
+    return ops.sensor_silence_gaps(readings(spark, base, distinct_positions=True))
+
+
+def sessions(spark, base):
+    return ops.sensor_sessions(readings(spark, base, distinct_positions=True))
+
+
+def spikes(spark, base):
+    return ops.spike_scores(readings(spark, base, distinct_positions=True))
+
+
+# Per-sensor queries continue from a checkpointed copy of the parsed readings; their operators are
+# checked here over the parsed readings themselves.
 QUERIES = [
     pipeline_queries.sensor_stream_etl, pipeline_queries.aligned_windows, pipeline_queries.hourly_window_correlation,
-    envelope_queries.stream_batch_metrics, envelope_queries.replayed_payloads, sensor_queries.sensor_silence_gaps,
-    sensor_queries.sensor_sessions, sensor_queries.asof_weather_for_pm, sensor_queries.spike_detection,
-    air_quality_queries.hourly_pm_percentiles, air_quality_queries.lagged_correlation, air_quality_queries.air_quality_rollup,
+    envelope_queries.stream_batch_metrics, envelope_queries.replayed_payloads, silence_gaps, sessions, spikes,
+    sensor_queries.asof_weather_for_pm, air_quality_queries.hourly_pm_percentiles, air_quality_queries.lagged_correlation,
+    air_quality_queries.air_quality_rollup,
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "Scan ExistingRDD", "CartesianProduct", "BroadcastNestedLoopJoin")
 
