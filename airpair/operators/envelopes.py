@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from airpair.functions.expressions import epoch_floor, hour_start
 from airpair.operators.ingest import parse_envelopes, valid_readings
-from airpair.operators.windows import align_windows
 
 ENVELOPE_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type", "batch_id")
 
@@ -139,8 +138,3 @@ def split_windows(readings: DataFrame, window_seconds: int = 10) -> DataFrame:
         .where(F.col("batches") > 1)
         .select(window_label(F.col("window_epoch")).alias("window_start"), "batches", "readings", "joined_batches")
     )
-
-
-def batch_scoped_alignment(readings: DataFrame, window_seconds: int = 10) -> DataFrame:
-    """Aligned windows per batch (the rows the streaming job writes), without the correlation."""
-    return align_windows(readings, window_seconds, scope=["batch_id"])

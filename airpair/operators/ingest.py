@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airpair.config import PM_KEYS, PM_TOPIC, TOPICS, WEATHER_KEYS, WEATHER_TOPIC
+from airpair.config import PM_TOPIC, TOPICS, WEATHER_TOPIC
 from airpair.functions.expressions import (
     EXACT,
     NUMBER_TEXT_PATTERN,
@@ -177,8 +177,3 @@ def enrich_pm(readings: DataFrame, window_seconds: int = 10) -> DataFrame:
         F.col("measure_2").alias("pm10"),
         air_quality_level(F.col("measure_1")).alias("air_quality_level"),
     )
-
-
-def required_keys(topic: str) -> tuple[str, ...]:
-    """Keys a payload of ``topic`` must carry."""
-    return WEATHER_KEYS if topic == WEATHER_TOPIC else PM_KEYS

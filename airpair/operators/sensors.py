@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airpair.functions.expressions import EXACT, epoch_floor, round_half_up, window_label
+from airpair.functions.expressions import EXACT, epoch_floor, window_label
 from airpair.operators.sequences import nearest_rank, previous_values, running_sum, with_chunk
 
 SENSOR_KEYS = ("topic", "sensor_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airpair.config import PM_TOPIC, WEATHER_TOPIC
 from airpair.functions.expressions import epoch_floor, exact_mean, window_label
 from airpair.operators import air_quality, correlation, windows
-from airpair.plans.common import VALID_READINGS_SQL, readings, sql_half_up_mean, sql_hour, sql_pearson, sql_window
+from airpair.plans.common import VALID_READINGS_SQL, readings, sql_half_up_mean, sql_hour
 from airpair.plans.pipeline_queries import ALIGNED_WINDOWS_SQL
 
 _LEVEL = ("CASE WHEN m1k <= 12000 THEN 'good' WHEN m1k <= 35400 THEN 'moderate' WHEN m1k <= 55400 THEN 'unhealthy_sensitive' "
