@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import re
+import json
 from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
 
-from airpair.llm.token_counts import vocabulary_path
+from airpair.llm.token_counts import byte_letters, vocabulary_path
 from airpair.sources.tables import table
 
 #: What a cut costs, in tokens of padding: between documents, after a sentence, elsewhere.
@@ -24,9 +24,7 @@ AT_DOCUMENT, AT_SENTENCE, INSIDE = 0, 4, 32
 STEP = 64
 #: Tokens that are planned together.
 BLOCK = 1 << 19
-#: Words whose ids a worker remembers, at most.
-MAX_REMEMBERED = 400_000
-_BLANK_RUN = re.compile(r"\s (?:\s|\Z)")
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 PIECES = T.StructType([
     T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
@@ -34,39 +32,31 @@ PIECES = T.StructType([
     T.StructField("offset", T.LongType()), T.StructField("token_ids", T.BinaryType())])
 
 
-class WordIds:
-    """Token ids of texts, remembered word by word, as little-endian 32-bit numbers."""
+class TextIds:
+    """Token ids under a byte-level vocabulary file; strings of special tokens become their ids."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        vocab = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.ends_sentence = np.zeros(max(vocab.values()) + 1, bool)
-        self.ends_sentence[[i for t, i in vocab.items() if t[-1:] in ".!?Ċ"]] = True  # Ċ stands for a line feed
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
-        """The ids of each text.  A text is cut before single blanks only, where tokens end anyway."""
-        if len(self.known) > MAX_REMEMBERED:
-            self.known.clear()
-        for text in texts:
-            if _BLANK_RUN.search(text) or any(s in text for s in self.special):
-                yield np.frombuffer(self._encode([text])[0], "<u4")
-                continue
-            first, *rest = text.split(" ")
-            parts = [first, *[" " + w for w in rest]]
-            if new := list({p for p in parts if p not in self.known}):
-                self.known.update(zip(new, self._encode(new)))
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, parts)), "<u4")
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        byte = {letter: b for b, letter in enumerate(byte_letters())}
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        vocab = {t: i for t, i in spec["model"]["vocab"].items() if t not in special}
+        in_order = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in spec["model"]["merges"]]
+        if in_order != sorted(in_order):
+            raise ValueError(f"{path}: ids do not follow the order of merges")
+        self.encoding = tiktoken.Encoding(
+            path, pat_str=_PIECE, mergeable_ranks={bytes(map(byte.__getitem__, t)): i for t, i in vocab.items()}, special_tokens=special)
+        self.ends_sentence = np.zeros(self.encoding.n_vocab, bool)
+        self.ends_sentence[[i for t, i in vocab.items() if t[-1] in ".!?" or t[-1] == byte_letters()[10]]] = True
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
 
 
 @lru_cache(maxsize=2)
-def word_ids(path: str) -> WordIds:
+def text_ids(path: str) -> TextIds:
     """One encoder per file and Python worker."""
-    return WordIds(path)
+    return TextIds(path)
 
 
 def best_cuts(places: Sequence[int], costs: Sequence[float], size: int) -> list[int]:
@@ -156,7 +146,7 @@ def pack_documents(docs: DataFrame, key: str, text: str, size: int = 2048, end_i
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_ids(vocabulary_path(path))
+        encoder = text_ids(vocabulary_path(path))
         stream = _Stream(size, TaskContext.get().partitionId() << 32, encoder.ends_sentence)
         end = np.array([end_id], "<u4")
 
@@ -168,9 +158,8 @@ def pack_documents(docs: DataFrame, key: str, text: str, size: int = 2048, end_i
         arrow = None
         for b in batches:
             arrow = arrow or [b.schema.field(0), *to_arrow]
-            keys = b.column(0).to_pylist()
-            for k, ids in zip(keys, encoder.encode([x or "" for x in b.column(1).to_pylist()])):
-                ids = np.append(ids, end)
+            for k, text in zip(b.column(0).to_pylist(), b.column(1).to_pylist()):
+                ids = np.append(encoder.encode(text or ""), end)
                 for start in range(0, len(ids), BLOCK):
                     stream.add(k, start, len(ids), ids[start:start + BLOCK])
                     if stream.waiting >= BLOCK and (found := list(stream.flush(last=False))):

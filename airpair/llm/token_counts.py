@@ -24,7 +24,7 @@ _PIECE = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p
 #: A blank next to other white space, where a text can't be cut before each blank.
 _BLANK_RUN = re.compile(r"\s (?:\s|\Z)")
 #: Words whose counts a worker remembers, at most.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 1_500_000
 
 
 def byte_letters() -> list[str]:
