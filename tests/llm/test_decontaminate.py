@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from corpus import frame, odd_texts, sentence
 
@@ -13,7 +14,7 @@ QUESTION = ("the baker {a} sold {n} loaves on monday and then {a} sold {m} more
 
 
 def test_reworded_slots_are_caught_and_clean_texts_stay(spark):
-    rng = random.Random(3)
+    rng = random.Random(11)
     items = spark.createDataFrame([(1, QUESTION.format(a="Anna", n=12, m=30, k=500)), (2, sentence(rng, 25)), (3, "too short"), (4, None), (None, "x " * 20), (5, "")],
                                   "item_id long, text string")
     second = items.where("item_id = 2").first().text
@@ -22,7 +23,8 @@ def test_reworded_slots_are_caught_and_clean_texts_stay(spark):
     mixed = QUESTION.replace("{a}", "{}").format("Tom", "Eve", "Max", "Joe", n=1, m=2, k=3)
     clean = [*odd_texts(), wrap("too short"), wrap(" ".join(second.split()[:9])), wrap(mixed)]
     docs = frame(spark, leaky + clean)
-    assert sorted(r.text for r in without_leaks(docs, items).collect() if r.text) == sorted(t for t in clean if t)
+    kept = Counter(r.text for r in without_leaks(docs, items).collect())
+    assert (Counter(clean) - kept, kept - Counter(clean)) == (Counter(), Counter())
     assert without_leaks(docs, items).count() == len(clean)
     assert without_leaks(docs, items.limit(0)).count() == docs.count()
     assert without_leaks(docs.limit(0), items).count() == 0
