@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airpair.streaming.scratch import checkpoint_root
+from airpair.streaming.scratch import run_folder
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
@@ -23,9 +23,14 @@ def words(text: Column) -> Column:
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and go on from the written copy."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet under the shared checkpoint folder and go on from the written copy.
+
+    The copy outlives lost executors.  It stays there as long as results that
+    read it may be needed; clear the folder when the session is over.
+    """
+    path = run_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def identified(docs: DataFrame, *columns: str) -> DataFrame:

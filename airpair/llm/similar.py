@@ -62,10 +62,6 @@ def _signatures(sets: np.ndarray) -> np.ndarray:
     return np.packbits(bits)
 
 
-def _long(column: pa.Array) -> np.ndarray:
-    return column.to_numpy(zero_copy_only=False)
-
-
 def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """The shingles that most documents share, rarest first, from counts over all documents.
 
@@ -225,24 +221,19 @@ def _sent(small: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose shingle sets are similar enough, counted exactly."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words()
-        for b in batches:
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array([shingle_set(t, size, words).tobytes() for t in b.column(1).to_pylist()], pa.binary())], ["id", "shingles"])
-
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _Words()
         for b in batches:
             good = []
-            for x, y in zip(b.column(2).to_pylist(), b.column(3).to_pylist()):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+            for one, other in zip(b.column(2).to_pylist(), b.column(3).to_pylist()):
+                x, y = shingle_set(one, size, words), shingle_set(other, size, words)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
             yield b.select([0, 1]).filter(pa.array(good, pa.bool_()))
 
     ends = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    known = saved(docs.join(_sent(ends), "id").select("id", "text").mapInArrow(sets, "id long, shingles binary"))
-    of = lambda end: known.select(F.col("id").alias(end), F.col("shingles").alias(f"of_{end}"))
+    known = saved(docs.join(_sent(ends), "id").select("id", "text"))  # texts shrink when written, hashes don't
+    of = lambda end: known.select(F.col("id").alias(end), F.col("text").alias(f"of_{end}"))
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(linked, "a long, b long")
 
 
