@@ -88,6 +88,20 @@ def exact_mean(exact: Column, digits: int = 3) -> Column:
     return F.round(F.avg(exact), digits).cast("double")
 
 
+def ends_with_object(text: Column, options: dict[str, str]) -> Column:
+    """Whether nothing but white space follows the JSON object that ``text`` starts with.
+
+    The parser stops at the end of the first object.  Texts with more after a
+    closing bracket are parsed again inside an object and inside an array,
+    where anything left over breaks one of the two.
+    """
+    more = text.rlike(r"[}\]]\s*\S") | ~text.rlike(r"\}\s*$")
+    inner = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, _corrupt_record string", options)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", options)
+    alone = inner.isNotNull() & inner.getField("_corrupt_record").isNull() & F.coalesce(F.size(listed) == 1, F.lit(False))
+    return F.when(more, alone).otherwise(True)
+
+
 def sorted_json(columns: Sequence[str]) -> Column:
     """One JSON object per row with keys in alphabetical order and nulls written as null."""
     return F.to_json(F.struct(*[F.col(c) for c in sorted(columns)]), {"ignoreNullFields": "false"})

@@ -1,9 +1,9 @@
 """Route, decode, parse, validate and enrich sensor envelopes.
 
 One JSON parse serves both topics.  Payload fields are read as text, which
-is enough to judge timestamps and measures: a timestamp must be text of the
-accepted form and a measure a finite number or numeric text, so numbers,
-booleans, nested values and NaN all fall out of the same checks.  Only rows
+is enough to judge timestamps and most measures: a timestamp must be text of
+the accepted form and a measure a finite number, numeric text or a boolean, so
+nested values and NaN fall out of the same checks.  Only rows
 where a required field comes back null are parsed a second time with VARIANT
 fields, to tell an absent key (SQL null) from a JSON null (variant null);
 the second parse runs inside a CASE branch, so clean rows never pay for it.
@@ -20,6 +20,7 @@ from airpair.functions.expressions import (
     EXACT,
     NUMBER_TEXT_PATTERN,
     air_quality_level,
+    ends_with_object,
     epoch_floor,
     event_time,
     temperature_humidity_index,
@@ -62,7 +63,7 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
     valid JSON, including empty text and single quotes), not_object (JSON but
     not an object), missing_key (a required key absent), bad_timestamp (null,
     not text or not a full ISO-8601 date and time), bad_measure (a measure
-    null, non-numeric, non-finite or of another type such as a boolean).
+    null, non-numeric, non-finite or of another type; true counts as 1 and false as 0).
     ``measure_1`` and ``measure_2`` are temperature and humidity, or pm2_5 and
     pm10; the ``_exact`` forms are decimals of the values as written.
     """
@@ -90,6 +91,13 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
     m1 = F.when(is_weather, F.col("_j.temperature")).otherwise(F.col("_j.pm2_5"))
     m2 = F.when(is_weather, F.col("_j.humidity")).otherwise(F.col("_j.pm10"))
     typed = F.from_json(F.col("value_text"), VARIANT_SCHEMA, JSON_OPTIONS)
+
+    def number(text: Column, weather_field: str, pm_field: str) -> Column:
+        """The text of a number; an unquoted true or false is 1 or 0, which only a typed parse tells from quoted text."""
+        kind = F.schema_of_variant(F.when(is_weather, typed.getField(weather_field)).otherwise(typed.getField(pm_field)))
+        flag = F.when(text.isin("true", "false"), F.when(kind == "BOOLEAN", F.when(text == "true", "1").otherwise("0")))
+        return F.when(F.trim(text).rlike(NUMBER_TEXT_PATTERN), F.trim(text)).otherwise(flag)
+
     absent = (
         typed.getField("sensor_id").isNull() | typed.getField("timestamp").isNull()
         | F.when(is_weather, typed.getField("temperature").isNull() | typed.getField("humidity").isNull())
@@ -103,12 +111,13 @@ def parse_envelopes(messages: DataFrame) -> DataFrame:
         .when(F.col("_j").isNull(), "not_json")
         .when(~parsed_object & ~json_non_object, "not_json")
         .when(~parsed_object, "not_object")
+        .when(~ends_with_object(F.col("value_text"), JSON_OPTIONS), "not_json")
         .when(any_null & absent, "missing_key")
         .alias("_shape"),
         sensor.alias("_sensor"),
         event_time(ts).alias("_et"),
-        F.when(F.trim(m1).rlike(NUMBER_TEXT_PATTERN), F.trim(m1)).alias("_t1"),
-        F.when(F.trim(m2).rlike(NUMBER_TEXT_PATTERN), F.trim(m2)).alias("_t2"),
+        number(m1, "temperature", "pm2_5").alias("_t1"),
+        number(m2, "humidity", "pm10").alias("_t2"),
     )
     numbers = shaped.select(
         "*",

@@ -70,7 +70,7 @@ def reading_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 # DuckDB statement of the valid readings of both topics, as a WITH clause.
 # A reading is valid when its payload is a JSON object holding the topic's
 # four keys (a repeated key counts by its last occurrence), the timestamp is text of the accepted form and each measure is a
-# number or numeric text.  Measures come out scaled to integers (x * 1000),
+# number, numeric text or a boolean (1 or 0).  Measures come out scaled to integers (x * 1000),
 # exact for values with up to three decimals.
 VALID_READINGS_SQL = r"""
 env AS (
@@ -95,8 +95,8 @@ typed AS (
            any_value(o.batch_id) AS batch_id, any_value(o.arrival) AS arrival,
            max(CASE WHEN m.key = 'sensor_id' THEN m.t END) AS t_s, max(CASE WHEN m.key = 'sensor_id' THEN m.v END) AS sensor_id,
            max(CASE WHEN m.key = 'timestamp' THEN m.t END) AS t_t, max(CASE WHEN m.key = 'timestamp' THEN m.v END) AS ts_text,
-           max(CASE WHEN m.key = o.k1 THEN m.t END) AS t_1, trim(max(CASE WHEN m.key = o.k1 THEN m.v END)) AS v1,
-           max(CASE WHEN m.key = o.k2 THEN m.t END) AS t_2, trim(max(CASE WHEN m.key = o.k2 THEN m.v END)) AS v2
+           max(CASE WHEN m.key = o.k1 THEN m.t END) AS t_1, trim(max(CASE WHEN m.key = o.k1 THEN CASE WHEN m.t <> 'BOOLEAN' THEN m.v WHEN m.v = 'true' THEN '1' ELSE '0' END END)) AS v1,
+           max(CASE WHEN m.key = o.k2 THEN m.t END) AS t_2, trim(max(CASE WHEN m.key = o.k2 THEN CASE WHEN m.t <> 'BOOLEAN' THEN m.v WHEN m.v = 'true' THEN '1' ELSE '0' END END)) AS v2
     FROM objects o JOIN members m ON o.rid = m.rid
     GROUP BY o.rid
 ),
@@ -109,8 +109,8 @@ readings AS (
     FROM typed
     WHERE t_s IS NOT NULL AND t_t = 'VARCHAR'
       AND regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?')
-      AND (t_1 IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR (t_1 = 'VARCHAR' AND regexp_full_match(v1, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')))
-      AND (t_2 IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR (t_2 = 'VARCHAR' AND regexp_full_match(v2, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')))
+      AND (t_1 IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') OR (t_1 = 'VARCHAR' AND regexp_full_match(v1, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')))
+      AND (t_2 IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') OR (t_2 = 'VARCHAR' AND regexp_full_match(v2, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')))
       AND isfinite(TRY_CAST(v1 AS DOUBLE)) AND isfinite(TRY_CAST(v2 AS DOUBLE))
 ),
 positions AS (

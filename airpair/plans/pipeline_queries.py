@@ -100,12 +100,14 @@ def sensor_stream_etl_distributed(spark: SparkSession, base_dir: str, partitions
 
 def valid_weather_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded, validated and enriched weather readings, copies included."""
-    return ingest.enrich_weather(_readings(spark, base_dir))
+    return ingest.enrich_weather(_readings(spark, base_dir)).select(
+        "partition", "offset", "batch_id", "sensor_id", "event_time", "temperature", "humidity", "window_start", "temperature_humidity_index")
 
 
 def valid_pm_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded, validated and enriched PM readings, copies included."""
-    return ingest.enrich_pm(_readings(spark, base_dir))
+    return ingest.enrich_pm(_readings(spark, base_dir)).select(
+        "partition", "offset", "batch_id", "sensor_id", "event_time", "pm2_5", "pm10", "window_start", "air_quality_level")
 
 
 def quarantine_invalid_messages(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,8 +30,10 @@ def parse_time(text: str) -> datetime:
 
 def measure(v):
     """(ok, Decimal) of one measure value."""
-    if isinstance(v, bool) or v is None:
+    if v is None:
         return False, None
+    if isinstance(v, bool):
+        return True, Decimal(int(v))
     if isinstance(v, (int, float)):
         if isinstance(v, float) and not math.isfinite(v):
             return False, None

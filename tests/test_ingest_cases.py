@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from airpair.functions.expressions import air_quality_level
@@ -31,7 +33,15 @@ CASES = [
     (W, weather(0, "x", 2), "bad_measure"),
     (W, weather(0, "n/a", 2), "bad_measure"),
     (W, '{"sensor_id": "w-1", "timestamp": "2030-05-01T10:00:00Z", "temperature": NaN, "humidity": 2}', "bad_measure"),
-    (W, weather(0, True, 2), "bad_measure"),
+    (W, weather(0, True, 2), None),
+    (P, pm(0, 3, False), None),
+    (W, weather(0, "true", 2), "bad_measure"),
+    (W, json.dumps(weather(0, 1, 2)) + " xyz", "not_json"),
+    (W, json.dumps(weather(0, 1, 2)) * 2, "not_json"),
+    (W, json.dumps(weather(0, 1, 2)) + "]", "not_json"),
+    (W, json.dumps(weather(0, 1, 2)) + "}", "not_json"),
+    (W, json.dumps(weather(0, 1, 2)) + ', "w": {}', "not_json"),
+    (W, weather(0, 1, 2, extra={"a": [{"b": "} x"}]}), None),
     (W, weather(0, [1], 2), "bad_measure"),
     (W, {"sensor_id": "w-1", "timestamp": None, "temperature": 1, "humidity": 2}, "bad_timestamp"),
     (W, {"sensor_id": "w-1", "timestamp": "bad", "temperature": 1, "humidity": 2}, "bad_timestamp"),
