@@ -16,7 +16,7 @@ from airpair.llm.groups import connected_groups
 from airpair.sources.tables import table
 
 #: 64-bit numbers in a signature.
-SIGNATURE = 16
+SIGNATURE = 32
 #: Documents in a leaf of a signature tree.
 LEAF = 16
 #: Documents of one block that are compared in one task, about.
