@@ -41,9 +41,6 @@ RESULT_COLUMNS = (
     "temperature_pm25_correlation", "execution_mode",
 )
 
-# Largest table that operators broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 @dataclass(frozen=True)
 class Profile:

@@ -130,10 +130,10 @@ def registry_current(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unregistered_sensors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sensors sending valid readings without any registry entry, with their reading counts and event range."""
-    r = readings(spark, base_dir, distinct_positions=True).where(F.col("sensor_id").isNotNull())
+    r = readings(spark, base_dir, distinct_positions=True).withColumn("_id", ops.normalized_id()).where(F.col("_id") != "")
     known = ops.registry_current(sensors(spark, base_dir)).select(F.col("sensor_id").alias("_id"))
-    missing = r.withColumn("_id", ops.normalized_id()).join(known, "_id", "left_anti")
-    return missing.groupBy("topic", "sensor_id").agg(
+    missing = r.join(known, "_id", "left_anti")
+    return missing.groupBy("topic", F.col("_id").alias("sensor_id")).agg(
         F.count(F.lit(1)).alias("readings"), F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event"))
 
 

@@ -1,7 +1,7 @@
 """Queries that run the streaming jobs over the landed envelopes replayed as a stream.
 
-Each replays ``sensor_messages`` through a file source (ranges of batch ids,
-one file per trigger), runs the job to the end and reads back what it wrote.
+Each replays ``sensor_messages`` in ranges of batch ids, one per micro-batch,
+runs the job to the end and reads back what it wrote.
 Working folders go under the session's ``spark.checkpoint.dir``.
 """
 
@@ -42,11 +42,9 @@ SELECT sensor_id, batch_id, event_time, part AS "partition", off AS "offset",
        ['good', 'moderate', 'unhealthy_sensitive', 'unhealthy'][p + 1] AS from_level,
        ['good', 'moderate', 'unhealthy_sensitive', 'unhealthy'][r + 1] AS to_level
 FROM seq WHERE p IS NOT NULL AND r >= 2 AND r > p"""
-from airpair.operators.ingest import valid_readings
 from airpair.plans.common import messages
-from airpair.sources.topics import envelope_file_stream
 from airpair.streaming import archive, recovery, stateful, upsert, watermarked
-from airpair.streaming.replay import stage_ranges
+from airpair.streaming.replay import Replay
 from airpair.streaming.scratch import run_folder
 
 
@@ -55,53 +53,42 @@ def stream_restart_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
     return recovery.run_with_restart(spark, messages(spark, base_dir), Profile.single_node())
 
 
-def raw_message_archive(spark: SparkSession, base_dir: str, ranges: int = 8) -> DataFrame:
+def raw_message_archive(spark: SparkSession, base_dir: str, ranges: int = 4) -> DataFrame:
     """The archive table after landing the stream in two runs, stopped and restarted in between."""
     root = run_folder(spark, "archive")
-    folders = stage_ranges(messages(spark, base_dir), f"{root}/staged", ranges)
-    half = len(folders) // 2
-    table, checkpoint = f"{root}/table", f"{root}/checkpoint"
-    for pattern in (folders[:half], folders):
-        if not pattern:
-            continue
-        source = envelope_file_stream(spark, f"{root}/staged/{{{','.join(p.rsplit('/', 1)[-1] for p in pattern)}}}")
-        archive.start_archive(source, table, checkpoint, available_now=True).awaitTermination()
-    return archive.read_archive(spark, table)
-
-
-def streaming_window_upsert(spark: SparkSession, base_dir: str, ranges: int = 8) -> DataFrame:
-    """The per-window table after the whole stream: windows made whole across micro-batches."""
-    root = run_folder(spark, "upsert")
-    stage_ranges(messages(spark, base_dir), f"{root}/staged", ranges)
-    q = upsert.start_window_upsert(envelope_file_stream(spark, f"{root}/staged"), f"{root}/table", f"{root}/checkpoint",
-                                   available_now=True)
-    q.awaitTermination()
-    return upsert.read_window_table(spark, f"{root}/table")
+    replay = Replay(messages(spark, base_dir), f"{root}/ranges", ranges)
+    for count in (ranges // 2, None):
+        archive.start_archive(replay.stage(count).stream(), f"{root}/table", f"{root}/checkpoint", read=replay.envelopes,
+                              available_now=True).awaitTermination()
+    return archive.read_archive(spark, f"{root}/table")
+
 
+def _replayed(spark: SparkSession, base_dir: str, start) -> str:
+    """Run a job over all envelopes and return the folder that it wrote."""
+    root = run_folder(spark, "stream")
+    replay = Replay(messages(spark, base_dir), f"{root}/ranges").stage()
+    start(replay.stream(), f"{root}/table", f"{root}/checkpoint", read=replay.envelopes, available_now=True).awaitTermination()
+    return f"{root}/table"
 
-def _stateful_run(spark: SparkSession, base_dir: str, name: str, build, ranges: int = 8) -> DataFrame:
-    root = run_folder(spark, name)
-    stage_ranges(messages(spark, base_dir), f"{root}/staged", ranges)
-    stream = build(valid_readings(envelope_file_stream(spark, f"{root}/staged")))
-    q = (stream.writeStream.format("parquet").option("path", f"{root}/out").option("checkpointLocation", f"{root}/checkpoint")
-         .outputMode("append").trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.parquet(f"{root}/out")
+
+def streaming_window_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The per-window table after the whole stream: windows made whole across micro-batches."""
+    return upsert.read_window_table(spark, _replayed(spark, base_dir, upsert.start_window_upsert))
 
 
 def streaming_level_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Alerts when a PM sensor's level worsens to an unhealthy level, kept as per-sensor stream state."""
-    return _stateful_run(spark, base_dir, "alerts", stateful.level_alerts)
+    """Alerts when a PM sensor's level worsens to an unhealthy level, with each sensor's last level kept between batches."""
+    return stateful.read_level_alerts(spark, _replayed(spark, base_dir, stateful.start_level_alerts))
 
 
 def streaming_dedup_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each distinct reading once, from its first arrival, de-duplicated by stream state."""
-    return _stateful_run(spark, base_dir, "dedup", stateful.first_readings)
+    """Each distinct reading once, from its first arrival."""
+    return stateful.read_first_readings(spark, _replayed(spark, base_dir, stateful.start_first_readings))
 
 
-def watermarked_window_join(spark: SparkSession, base_dir: str, delay: str = "30 seconds") -> DataFrame:
-    """Windows merged across micro-batches under an event-time watermark; late readings dropped."""
-    return _stateful_run(spark, base_dir, "watermarked", lambda r: watermarked.watermarked_windows(r, 10, delay))
+def watermarked_window_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Windows merged across micro-batches under a watermark of 30 seconds; late readings dropped."""
+    return watermarked.read_closed_windows(spark, _replayed(spark, base_dir, watermarked.start_watermarked_windows))
 
 
 def throughput_benchmark_run(spark: SparkSession, base_dir: str, partitions: int = 4) -> DataFrame:
@@ -118,14 +105,14 @@ def throughput_benchmark_run(spark: SparkSession, base_dir: str, partitions: int
     from airpair.streaming.etl import read_output, start_etl
 
     root = run_folder(spark, "throughput")
-    stage_ranges(messages(spark, base_dir), f"{root}/input")
+    replay = Replay(messages(spark, base_dir), f"{root}/ranges").stage()
     runs, outputs = [], []
     for order, profile in enumerate((Profile.single_node(), Profile.distributed(partitions)), start=1):
         out = f"{root}/{profile.execution_mode}"
         started = datetime.now(timezone.utc)
         t0 = time.perf_counter()
-        start_etl(envelope_file_stream(spark, f"{root}/input"), out, f"{root}/checkpoint_{order}", profile,
-                  available_now=True).awaitTermination()
+        start_etl(replay.stream(), out, f"{root}/checkpoint_{order}", profile,
+                  available_now=True, read=replay.envelopes).awaitTermination()
         elapsed = time.perf_counter() - t0
         runs.append((profile.execution_mode, profile.execution_mode, out, float(elapsed), profile.partitions, "available now", order, started))
         outputs.append(read_output(spark, out, Profile()).select(

@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airpair.config import DEFAULT_TRIGGER, DEFAULT_WINDOW_SECONDS, RESULT_COLUMNS, Profile, use_utc
+from airpair.config import DEFAULT_TRIGGER, DEFAULT_WINDOW_SECONDS, RESULT_COLUMNS, Profile
 from airpair.operators.pipeline import process_batch
 from airpair.sources.sinks import write_batches_json
+from airpair.streaming.epochs import Reader, start_job
 
 
 class InjectedFailure(RuntimeError):
@@ -51,14 +52,11 @@ def batch_writer(output_root: str, profile: Profile, window_seconds: int = DEFAU
 
 def start_etl(source: DataFrame, output_root: str, checkpoint: str, profile: Profile = Profile(),
               trigger: str = DEFAULT_TRIGGER, available_now: bool = False, window_seconds: int = DEFAULT_WINDOW_SECONDS,
-              batch_column: str | None = "batch_id", fail_after: Callable[[int], bool] | None = None) -> StreamingQuery:
-    """Start the job on a streaming envelope source."""
-    use_utc(source.sparkSession)
-    writer = source.writeStream.foreachBatch(
-        batch_writer(output_root, profile, window_seconds, batch_column, fail_after)
-    ).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
+              batch_column: str | None = "batch_id", fail_after: Callable[[int], bool] | None = None,
+              read: Reader | None = None) -> StreamingQuery:
+    """Start the job on a streaming source; ``read`` leads from a micro-batch to its envelopes if it isn't them."""
+    handle = batch_writer(output_root, profile, window_seconds, batch_column, fail_after)
+    return start_job(source, handle, checkpoint, read, available_now, trigger)
 
 
 def read_output(spark: SparkSession, output_root: str, profile: Profile = Profile()) -> DataFrame:

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import StreamingQueryException
 
 from airpair.config import Profile
-from airpair.sources.topics import envelope_file_stream
 from airpair.streaming.etl import read_output, start_etl
-from airpair.streaming.replay import stage_ranges
+from airpair.streaming.replay import Replay
 from airpair.streaming.scratch import run_folder
 
 
-def run_with_restart(spark: SparkSession, messages: DataFrame, profile: Profile = Profile(), ranges: int = 8,
+def run_with_restart(spark: SparkSession, messages: DataFrame, profile: Profile = Profile(), ranges: int = 4,
                      fail_at: int = 2) -> DataFrame:
     """Replay ``messages`` as a stream, fail after writing micro-batch ``fail_at``, restart, and read the output.
 
@@ -21,14 +20,14 @@ def run_with_restart(spark: SparkSession, messages: DataFrame, profile: Profile
     uninterrupted run.
     """
     root = run_folder(spark, "restart")
-    stage_ranges(messages, f"{root}/input", ranges)
+    replay = Replay(messages, f"{root}/ranges", ranges).stage()
     output, checkpoint = f"{root}/output", f"{root}/checkpoint"
-    first = start_etl(envelope_file_stream(spark, f"{root}/input"), output, checkpoint, profile, available_now=True,
+    first = start_etl(replay.stream(), output, checkpoint, profile, available_now=True, read=replay.envelopes,
                       fail_after=lambda epoch: epoch == fail_at)
     try:
         first.awaitTermination()
     except StreamingQueryException:
         pass
-    second = start_etl(envelope_file_stream(spark, f"{root}/input"), output, checkpoint, profile, available_now=True)
+    second = start_etl(replay.stream(), output, checkpoint, profile, available_now=True, read=replay.envelopes)
     second.awaitTermination()
     return read_output(spark, output, profile)

@@ -1,10 +1,10 @@
 """Replay a landed envelope table as a stream whose micro-batches follow its batch ids.
 
-The table is written as a series of Parquet files, each holding a range of
-batch ids, one write after another so their modification times rise; a file
-source reading one file per trigger then delivers the ranges in order.  The
-jobs scope their work by the ``batch_id`` column, so a micro-batch holding a
-range gives the same rows as one micro-batch per batch id.
+The stream carries only ranges of batch ids, one small file each.  A micro-batch
+reads the envelopes of its range from the landed table, with the range as a
+filter at the scan, so nothing is copied and every task has work.  The jobs scope
+their work by the ``batch_id`` column, so a micro-batch that holds a range gives
+the same rows as one micro-batch per batch id.
 """
 
 from __future__ import annotations
@@ -12,21 +12,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airpair.sources.tables import ENVELOPE_SCHEMA
-
-
-def stage_ranges(messages: DataFrame, folder: str, ranges: int = 8) -> list[str]:
-    """Write ``messages`` into ``ranges`` files by ascending batch id range; return their folders in order."""
-    bounds = messages.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return []
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    width = max(1, -(-(hi - lo + 1) // ranges))
-    cols = [f.name for f in ENVELOPE_SCHEMA.fields]
-    written = []
-    for i, start in enumerate(range(lo, hi + 1, width)):
-        part = messages.where((F.col("batch_id") >= start) & (F.col("batch_id") < start + width)).select(*cols)
-        path = f"{folder}/range_{i:05d}"
-        part.coalesce(1).write.mode("errorifexists").parquet(path)
-        written.append(path)
-    return written
+
+class Replay:
+    """``messages`` in ``ranges`` of rising batch ids, staged below ``folder``."""
+
+    def __init__(self, messages: DataFrame, folder: str, ranges: int = 4):
+        self.messages, self.folder, self.staged = messages, folder, 0
+        lo, hi = messages.agg(F.min("batch_id"), F.max("batch_id")).first()
+        lo, hi = (0, 0) if lo is None else (int(lo), int(hi))
+        width = -(-(hi - lo + 1) // ranges)
+        self.bounds = [(start, start + width - 1) for start in range(lo, hi + 1, width)]
+
+    def stage(self, count: int | None = None) -> "Replay":
+        """Offer the next ``count`` ranges to the stream, or all that are left."""
+        spark, end = self.messages.sparkSession, len(self.bounds) if count is None else self.staged + count
+        for low, high in self.bounds[self.staged:end]:
+            spark.range(1).select(F.lit(low).alias("low"), F.lit(high).alias("high")).write.json(f"{self.folder}/range_{self.staged:05d}")
+            self.staged += 1
+        return self
+
+    def stream(self) -> DataFrame:
+        """The staged ranges, one per micro-batch, oldest first."""
+        return (self.messages.sparkSession.readStream.schema("low long, high long")
+                .option("maxFilesPerTrigger", "1").option("recursiveFileLookup", "true").json(self.folder))
+
+    def envelopes(self, batch: DataFrame) -> DataFrame:
+        """The envelopes that a micro-batch of ranges stands for."""
+        low, high = batch.agg(F.min("low"), F.max("high")).first()
+        return self.messages.where(F.col("batch_id").between(low, high))

@@ -1,85 +1,93 @@
-"""Keyed stateful stream operators: air-quality alerts per sensor and de-duplication of readings.
+"""Stream jobs that remember earlier micro-batches: de-duplication of readings and air-quality alerts.
 
-Both use ``applyInPandasWithState``: Spark groups each micro-batch by key,
-hands each group to a small pandas function together with the key's state,
-and checkpoints the state, so results carry across batches and restarts.
-Groups are one key's rows within one micro-batch, so a busy sensor adds
-rows to its group only for the length of a batch.
+What a job remembers lies in tables, not in the memory of its tasks, and has no
+time limit: a copy is recognised and a late reading counts however late it comes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from airpair.config import AIR_QUALITY_LEVELS, PM_TOPIC
-from airpair.functions.expressions import air_quality_level, level_rank
+from airpair.functions.expressions import air_quality_level, epoch_floor, level_rank
+from airpair.operators.ingest import valid_readings
+from airpair.operators.sequences import previous_values
+from airpair.streaming.epochs import read_epochs, start_job, write_epoch
 
-ALERT_SCHEMA = "sensor_id string, batch_id long, event_time timestamp, partition int, offset long, from_level string, to_level string"
-ALERT_STATE = "last_rank int"
+READING = ("topic", "sensor_id", "event_time", "measure_1", "measure_2")
+READING_SCHEMA = "topic string, sensor_id string, event_time timestamp, measure_1 double, measure_2 double, batch_id long, partition int, offset long"
 ALERT_MIN_RANK = AIR_QUALITY_LEVELS.index("unhealthy_sensitive")
-
-DEDUP_KEYS = ("topic", "sensor_id", "event_time", "measure_1", "measure_2")
-DEDUP_SCHEMA = "topic string, sensor_id string, event_time timestamp, measure_1 double, measure_2 double, batch_id long, partition int, offset long"
-
-
-def _alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["batch_id", "event_time", "partition", "offset"])
-    ranks = rows["rank"].astype("int64")
-    previous = ranks.shift(1)
-    if state.exists:
-        previous.iloc[0] = state.get[0]
-    hit = previous.notna() & (ranks >= ALERT_MIN_RANK) & (ranks > previous)
-    state.update((int(ranks.iloc[-1]),))
-    levels = pd.Series(AIR_QUALITY_LEVELS)
-    out = rows.loc[hit, ["sensor_id", "batch_id", "event_time", "partition", "offset"]].copy()
-    out["from_level"] = levels.iloc[previous[hit].astype("int64")].to_numpy()
-    out["to_level"] = levels.iloc[ranks[hit]].to_numpy()
-    yield out
+RANKED_SCHEMA = "sensor_id string, batch_id long, event_time timestamp, partition int, offset long, rank int, previous int"
+#: Batch ids whose readings of one sensor are put in order together.
+BATCHES_TOGETHER = 64
 
 
-def level_alerts(readings: DataFrame, copy_horizon: str = "1 hour") -> DataFrame:
-    """Alerts when a PM sensor's level rises to unhealthy_sensitive or unhealthy from a lower level.
+def start_first_readings(source: DataFrame, table_path: str, checkpoint: str, **options) -> StreamingQuery:
+    """Keep each distinct reading once, from its first arrival (least batch, then partition, then offset).
 
-    Copies of one envelope position are dropped first, within a watermark of
-    ``copy_horizon`` on broker time, which bounds that state.  A sensor's
-    first reading never alerts.
+    The table is partitioned by event hour; a micro-batch looks only at the
+    hours that its own readings fall into.
     """
-    pm = readings.where((F.col("topic") == PM_TOPIC) & F.col("sensor_id").isNotNull())
-    pm = pm.withWatermark("arrival_time", copy_horizon).dropDuplicatesWithinWatermark(["partition", "offset"])
-    ranked = pm.select("sensor_id", "batch_id", "event_time", "partition", "offset",
-                       level_rank(air_quality_level(F.col("measure_1"))).alias("rank"))
-    return ranked.groupBy("sensor_id").applyInPandasWithState(
-        _alerts, ALERT_SCHEMA, ALERT_STATE, "append", GroupStateTimeout.NoTimeout)
 
+    def keep_new(envelopes: DataFrame, epoch_id: int) -> None:
+        place = F.struct("batch_id", "partition", "offset")
+        found = valid_readings(envelopes).groupBy(*READING).agg(F.min(place).alias("place")).select(
+            *READING, "place.*", epoch_floor(F.col("event_time"), 3600).alias("event_hour"))
+        found = found.persist()
+        try:
+            hours = [r.event_hour for r in found.select("event_hour").distinct().collect()]
+            known = read_epochs(envelopes.sparkSession, table_path, f"{READING_SCHEMA}, event_hour long", before=epoch_id)
+            known = known.where(F.col("event_hour").isin(hours)).select(*(F.col(c).alias(f"known_{c}") for c in READING))
+            same = [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in READING]
+            write_epoch(found.join(known, same, "left_anti"), table_path, epoch_id, "event_hour")
+        finally:
+            found.unpersist()
 
-def _first_arrival(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if not state.exists:
-        first = rows.sort_values(["batch_id", "partition", "offset"]).head(1)
-        state.update((True,))
-        event_ms = int(pd.Timestamp(first["event_time"].iloc[0]).timestamp() * 1000)
-        state.setTimeoutTimestamp(max(event_ms, state.getCurrentWatermarkMs() + 1))
-        yield first[list(DEDUP_SCHEMA_COLUMNS)]
+    return start_job(source, keep_new, checkpoint, **options)
 
 
-DEDUP_SCHEMA_COLUMNS = ("topic", "sensor_id", "event_time", "measure_1", "measure_2", "batch_id", "partition", "offset")
+def read_first_readings(spark: SparkSession, table_path: str) -> DataFrame:
+    """The distinct readings kept so far."""
+    return read_epochs(spark, table_path, f"{READING_SCHEMA}, event_hour long").drop("event_hour", "epoch")
 
 
-def first_readings(readings: DataFrame, resend_horizon: str = "12 hours") -> DataFrame:
-    """Each distinct reading once, from its first arrival (least batch, then partition, then offset).
+def start_level_alerts(source: DataFrame, root: str, checkpoint: str, **options) -> StreamingQuery:
+    """Rank every PM reading beside its sensor's reading before it, in order of batch, then event time.
 
-    A key's state lives until the event-time watermark, ``resend_horizon``
-    behind the newest event, passes the reading; re-sends within that horizon
-    are recognised.
+    Copies of an envelope position count once.  ``root`` gets two tables:
+    ``readings``, and ``levels`` with each sensor's last reading after every
+    micro-batch.  Offsets rise with time, so the search for copies skips files
+    that end before the micro-batch's least offset.
     """
-    r = readings.withWatermark("event_time", resend_horizon).select(*DEDUP_SCHEMA_COLUMNS)
-    return r.groupBy(*DEDUP_KEYS).applyInPandasWithState(
-        _first_arrival, DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout)
+    order = ("batch_id", "event_time", "partition", "offset")
+
+    def rank(envelopes: DataFrame, epoch_id: int) -> None:
+        spark = envelopes.sparkSession
+        pm = valid_readings(envelopes).where((F.col("topic") == PM_TOPIC) & F.col("sensor_id").isNotNull())
+        level = level_rank(air_quality_level(F.col("measure_1"))).cast("int").alias("rank")
+        once = pm.groupBy("partition", "offset").agg(F.min(F.struct("batch_id", "event_time", "sensor_id", level)).alias("r")).select(
+            "partition", "offset", "r.*").persist()
+        try:
+            least = once.agg(F.min("offset")).first()[0]
+            known = read_epochs(spark, f"{root}/readings", RANKED_SCHEMA, before=epoch_id).where(F.col("offset") >= F.lit(least))
+            new = once.join(known.select("partition", "offset"), ["partition", "offset"], "left_anti").withColumn("epoch", F.lit(epoch_id))
+            last = read_epochs(spark, f"{root}/levels", RANKED_SCHEMA, before=epoch_id).where(F.col("epoch") == epoch_id - 1)
+            rows = new.unionByName(last.select(new.columns)).withColumn("_chunk", F.floor(F.col("batch_id") / BATCHES_TOGETHER))
+            ranked = previous_values(rows, ["sensor_id"], order, ["rank"]).where(F.col("epoch") == epoch_id)
+            write_epoch(ranked.select("sensor_id", *order, "rank", F.col("prev_rank").alias("previous")), f"{root}/readings", epoch_id)
+            newest = rows.groupBy("sensor_id").agg(F.max(F.struct(*order, "rank")).alias("r")).select("sensor_id", "r.*")
+            write_epoch(newest, f"{root}/levels", epoch_id)
+        finally:
+            once.unpersist()
+
+    return start_job(source, rank, checkpoint, **options)
+
+
+def read_level_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Readings whose level is unhealthy for some or all and worse than the sensor's level before."""
+    name = lambda c: F.element_at(F.array(*map(F.lit, AIR_QUALITY_LEVELS)), F.col(c) + 1)
+    rises = read_epochs(spark, f"{root}/readings", RANKED_SCHEMA).where((F.col("rank") >= ALERT_MIN_RANK) & (F.col("rank") > F.col("previous")))
+    return rises.select("sensor_id", "batch_id", "event_time", "partition", "offset",
+                        name("previous").alias("from_level"), name("rank").alias("to_level"))

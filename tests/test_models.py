@@ -10,6 +10,7 @@ import pytest
 
 from airpair.plans import model_queries as m
 from airpair.plans import pipeline_queries, sensor_queries, air_quality_queries
+from airpair.operators.models import two_way_offsets
 from airpair.plans.common import readings
 
 
@@ -130,3 +131,13 @@ def test_gap_filling_interpolates_between_observed_windows(spark, base):
         ot = pd.to_datetime(obs.window_start).astype("int64").to_numpy()
         want = np.interp(times.astype("int64").to_numpy(), ot, obs.measure_1.to_numpy())
         assert np.allclose(g.measure_1.to_numpy(), want, atol=0.0011)
+
+
+def test_offsets_of_sensors_linked_in_a_chain(spark):
+    rng = np.random.default_rng(3)
+    cells = [(w, s, 1 + (w + s) % 3, float(rng.normal())) for w in range(11) for s in (w, w + 1)]
+    design = np.array([[float(k == w) for k in range(11)] + [float(k == s) for k in range(12)] for w, s, _, _ in cells])
+    n, total = (np.array([c[i] for c in cells], float) for i in (2, 3))
+    b = np.linalg.lstsq(design * np.sqrt(n)[:, None], total / np.sqrt(n), rcond=None)[0][11:]
+    got = dict(map(tuple, two_way_offsets(spark.createDataFrame(cells, "window int, sensor int, n long, total double")).collect()))
+    assert np.allclose([got[s] for s in range(12)], b - b.mean(), atol=1e-6)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.errors import StreamingQueryException
 
@@ -11,10 +12,9 @@ from airpair.config import Profile
 from airpair.operators.ingest import valid_readings
 from airpair.operators.pipeline import process_batch
 from airpair.operators.windows import align_windows
-from airpair.sources.topics import envelope_file_stream
-from airpair.streaming import archive, stateful, upsert
+from airpair.streaming import archive, stateful, upsert, watermarked
 from airpair.streaming.etl import read_output, start_etl
-from airpair.streaming.replay import stage_ranges
+from airpair.streaming.replay import Replay
 
 from envelopes import envelopes, pm, weather
 
@@ -33,8 +33,8 @@ def split_case(spark):
 
 
 def test_stream_scopes_windows_by_batch_and_skips_empty_batches(spark, scratch):
-    stage_ranges(split_case(spark), f"{scratch}/in", ranges=5)
-    q = start_etl(envelope_file_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck", available_now=True)
+    replay = Replay(split_case(spark), f"{scratch}/in", ranges=5).stage()
+    q = start_etl(replay.stream(), f"{scratch}/out", f"{scratch}/ck", available_now=True, read=replay.envelopes)
     q.awaitTermination()
     got = sorted((r.batch_id, r.window_start[-9:-1], r.avg_temperature, r.avg_pm2_5) for r in read_output(spark, f"{scratch}/out").collect())
     assert got == [(0, "10:00:00", 10.0, 5.0), (2, "10:01:40", 1.0, 1.0), (3, "10:03:20", 1.0, 1.0), (4, "10:00:00", 99.0, 99.0)]
@@ -43,23 +43,23 @@ def test_stream_scopes_windows_by_batch_and_skips_empty_batches(spark, scratch):
 
 def test_stream_equals_static_pipeline(spark, scratch):
     df = split_case(spark)
-    stage_ranges(df, f"{scratch}/in", ranges=2)
-    start_etl(envelope_file_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck", available_now=True).awaitTermination()
+    replay = Replay(df, f"{scratch}/in", ranges=2).stage()
+    start_etl(replay.stream(), f"{scratch}/out", f"{scratch}/ck", available_now=True, read=replay.envelopes).awaitTermination()
     streamed = sorted(map(tuple, read_output(spark, f"{scratch}/out").collect()))
     assert streamed == sorted(map(tuple, process_batch(df).collect()))
 
 
 def test_failure_between_write_and_commit_replays_without_duplicates(spark, scratch):
     df = split_case(spark)
-    stage_ranges(df, f"{scratch}/in", ranges=5)
-    first = start_etl(envelope_file_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck", available_now=True,
+    replay = Replay(df, f"{scratch}/in", ranges=5).stage()
+    first = start_etl(replay.stream(), f"{scratch}/out", f"{scratch}/ck", available_now=True, read=replay.envelopes,
                       fail_after=lambda epoch: epoch == 2)
     try:
         first.awaitTermination()
         raise AssertionError("the injected failure did not stop the job")
     except StreamingQueryException:
         pass
-    start_etl(envelope_file_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ck", available_now=True).awaitTermination()
+    start_etl(replay.stream(), f"{scratch}/out", f"{scratch}/ck", available_now=True, read=replay.envelopes).awaitTermination()
     out = read_output(spark, f"{scratch}/out", Profile())
     assert out.count() == 4
     assert out.groupBy("batch_id", "window_start").count().where("count > 1").count() == 0
@@ -67,11 +67,10 @@ def test_failure_between_write_and_commit_replays_without_duplicates(spark, scra
 
 def test_archive_holds_each_row_once_across_restarts(spark, scratch):
     df = split_case(spark)
-    folders = stage_ranges(df, f"{scratch}/in", ranges=5)
-    for upto in (2, 5):
-        names = ",".join(f.rsplit("/", 1)[-1] for f in folders[:upto])
-        archive.start_archive(envelope_file_stream(spark, f"{scratch}/in/{{{names}}}"), f"{scratch}/arch", f"{scratch}/ck",
-                              available_now=True).awaitTermination()
+    replay = Replay(df, f"{scratch}/in", ranges=5)
+    for count in (2, None):
+        archive.start_archive(replay.stage(count).stream(), f"{scratch}/arch", f"{scratch}/ck", available_now=True,
+                              read=replay.envelopes).awaitTermination()
     got = archive.read_archive(spark, f"{scratch}/arch")
     assert got.count() == df.count()
     assert got.select("topic", "offset").distinct().count() == df.count()
@@ -80,41 +79,60 @@ def test_archive_holds_each_row_once_across_restarts(spark, scratch):
 
 def test_window_upsert_makes_split_windows_whole(spark, scratch):
     df = split_case(spark)
-    stage_ranges(df, f"{scratch}/in", ranges=5)
-    upsert.start_window_upsert(envelope_file_stream(spark, f"{scratch}/in"), f"{scratch}/tbl", f"{scratch}/ck",
-                               available_now=True).awaitTermination()
+    replay = Replay(df, f"{scratch}/in", ranges=5).stage()
+    upsert.start_window_upsert(replay.stream(), f"{scratch}/tbl", f"{scratch}/ck",
+                               available_now=True, read=replay.envelopes).awaitTermination()
     got = sorted(map(tuple, upsert.read_window_table(spark, f"{scratch}/tbl").collect()))
     want = sorted(map(tuple, align_windows(valid_readings(df)).drop("window_epoch").collect()))
     assert got == want
 
 
-def test_level_alerts_carry_state_across_batches(spark, scratch):
+def run(start, df, scratch, ranges=5):
+    replay = Replay(df, f"{scratch}/in", ranges=ranges).stage()
+    start(replay.stream(), f"{scratch}/out", f"{scratch}/ck", available_now=True, read=replay.envelopes).awaitTermination()
+    return f"{scratch}/out"
+
+
+@pytest.mark.parametrize("ranges", [1, 2, 5])
+def test_level_alerts_carry_state_across_batches(spark, scratch, ranges):
     rows = [(P, {**pm(1, 5, 1), "_batch": 0}), (P, {**pm(2, 40, 1), "_batch": 1}), (P, {**pm(3, 60, 1), "_batch": 2}),
             (P, {**pm(4, 10, 1), "_batch": 3}), (P, {**pm(5, 70, 1), "_batch": 4}), (P, {**pm(1, 80, 1, sensor="p-2"), "_batch": 4})]
-    stage_ranges(envelopes(spark, rows), f"{scratch}/in", ranges=5)
-    stream = stateful.level_alerts(valid_readings(envelope_file_stream(spark, f"{scratch}/in")))
-    stream.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck").trigger(
-        availableNow=True).start().awaitTermination()
-    got = sorted((r.batch_id, r.from_level, r.to_level) for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert got == [(1, "good", "unhealthy_sensitive"), (2, "unhealthy_sensitive", "unhealthy"), (4, "good", "unhealthy")]
-
-
-def test_dedup_keeps_first_arrival(spark, scratch):
-    rows = [(W, {**weather(1, 10, 1), "_batch": 0}), (W, {**weather(1, 10, 1), "_batch": 1}), (W, {**weather(2, 10, 1), "_batch": 1})]
-    stage_ranges(envelopes(spark, rows), f"{scratch}/in", ranges=2)
-    stream = stateful.first_readings(valid_readings(envelope_file_stream(spark, f"{scratch}/in")))
-    stream.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck").trigger(
-        availableNow=True).start().awaitTermination()
-    got = sorted((r.batch_id, r.offset) for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert got == [(0, 0), (1, 2)]
-
-
-def test_watermarked_mode_merges_split_windows_and_drops_late_rows(spark, scratch):
-    from airpair.streaming.watermarked import watermarked_windows
-
-    stage_ranges(split_case(spark), f"{scratch}/in", ranges=5)
-    stream = watermarked_windows(valid_readings(envelope_file_stream(spark, f"{scratch}/in")), 10, "30 seconds")
-    stream.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck").trigger(
-        availableNow=True).start().awaitTermination()
-    got = sorted((r.window_start[-9:-1], r.avg_temperature, r.avg_pm2_5) for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert got == [("10:00:00", 20.0, 5.0), ("10:00:10", 20.0, 7.0), ("10:01:40", 1.0, 1.0)]
+    df = envelopes(spark, rows)
+    late = F.when(F.col("batch_id") == 4, F.col("timestamp") - F.expr("INTERVAL 2 HOURS")).otherwise(F.col("timestamp"))
+    df = df.withColumn("timestamp", late)
+    again = df.where("batch_id = 1").withColumn("batch_id", F.lit(4).cast("long"))  # a copy counts once, however late
+    got = stateful.read_level_alerts(spark, run(stateful.start_level_alerts, df.unionByName(again), scratch, ranges))
+    assert sorted((r.batch_id, r.from_level, r.to_level) for r in got.collect()) == [
+        (1, "good", "unhealthy_sensitive"), (2, "unhealthy_sensitive", "unhealthy"), (4, "good", "unhealthy")]
+
+
+def test_dedup_keeps_first_arrival_and_late_readings(spark, scratch):
+    rows = [(W, {**weather(50_400, 10, 1), "_batch": 0}), (W, {**weather(50_400, 10, 1), "_batch": 1}), (W, {**weather(2, 10, 1), "_batch": 1}),
+            (W, {**weather(2, 10, 1), "_batch": 2}), (W, {**weather(50_400, 11, 1), "_batch": 2})]
+    got = stateful.read_first_readings(spark, run(stateful.start_first_readings, envelopes(spark, rows), scratch))
+    assert sorted((r.batch_id, r.offset) for r in got.collect()) == [(0, 0), (1, 2), (2, 4)]
+
+
+def windows_by_hand(rows, delay=30):
+    """Closed windows from (batch, topic, seconds, value), by going through the batches one by one."""
+    newest, kept = None, []
+    for batch in sorted({r[0] for r in rows}):
+        own = [r for r in rows if r[0] == batch]
+        kept += [r for r in own if newest is None or r[2] >= newest - delay]
+        newest = max([r[2] for r in own] + ([] if newest is None else [newest]))
+    found = []
+    for start in sorted({r[2] // 10 * 10 for r in kept}):
+        sides = [[r[3] for r in kept if r[1] == t and r[2] // 10 * 10 == start] for t in (W, P)]
+        if all(sides) and start + 10 <= newest - delay:
+            found.append((len(sides[0]), len(sides[1]), *(round(sum(s) / len(s), 3) for s in sides)))
+    return found
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 12])
+def test_watermark_drops_late_readings_alike_in_any_grouping(spark, scratch, ranges):
+    rows = [(b, t, b * 9 + (7 * k * b) % 50, float(k + b)) for b in range(12) for k in range(4) for t in (W, P)]
+    made = [(t, {**(weather if t == W else pm)(s, v, 1), "_batch": b}) for b, t, s, v in rows]
+    out = run(watermarked.start_watermarked_windows, envelopes(spark, made), scratch, ranges)
+    got = [(r.weather_record_count, r.pm_record_count, r.avg_temperature, r.avg_pm2_5)
+           for r in watermarked.read_closed_windows(spark, out).orderBy("window_start").collect()]
+    assert got == windows_by_hand(rows) and len(got) > 3
