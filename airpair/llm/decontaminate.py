@@ -21,7 +21,7 @@ WINDOW = 8
 LEAST_PLAIN = 5
 #: Share of an item's windows that a document has to hold.
 LEAST_SHARE = 0.5
-#: Share of an item's slot values that may stand for more than one value in the document.
+#: Share of an item's slot values that may stand for more than one value in the document or in one occurrence.
 MOST_MIXED = 0.1
 #: Benchmark windows that are sent to every task, at most; more are joined by a shuffle.
 MAX_SENT = 2_000_000
@@ -100,11 +100,59 @@ def template_windows(texts: DataFrame, text: str) -> DataFrame:
     return texts.select("id_a", "id_b", text).mapInArrow(windows, WINDOWS)
 
 
+def holds_occurrence(hits: np.ndarray, windows: int) -> bool:
+    """Whether one occurrence of an item has enough of its windows and fills its slots consistently.
+
+    ``hits`` has a row for each window met: place in the item, place in the
+    document, slot value in the item and in the document.  Windows of one
+    occurrence lie at the same distance from their places in the item; words
+    put in or left out shift those before or after them.
+    """
+    shift = hits[:, 1] - hits[:, 0]
+    hits = hits[np.lexsort((hits[:, 0], shift))]
+    shifts, begins = np.unique(np.sort(shift), return_index=True)
+    runs = np.split(hits, begins[1:])
+
+    def consistent(part: np.ndarray) -> bool:
+        slots = np.unique(part[part[:, 2] != 0][:, 2:], axis=0)
+        values, n = np.unique(slots[:, 0], return_counts=True)
+        return len(part) >= LEAST_SHARE * windows and (n > 1).sum() <= MOST_MIXED * len(values)
+
+    for at in sorted(range(len(runs)), key=lambda i: -len(runs[i])):
+        if consistent(runs[at]):
+            return True
+        parts, low, high = [runs[at]], runs[at][0, :2], runs[at][-1, :2]
+        near = range(*np.searchsorted(shifts, (shifts[at] - windows, shifts[at] + windows + 1)))
+        for other in sorted(near, key=lambda i: abs(shifts[i] - shifts[at])):
+            run = runs[other]
+            before, after = run[(run[:, :2] < low).all(1)], run[(run[:, :2] > high).all(1)]
+            parts += [before, after]
+            low, high = before[0, :2] if len(before) else low, after[-1, :2] if len(after) else high
+        if consistent(np.concatenate(parts)):
+            return True
+    return False
+
+
+def _with_occurrence(pairs: DataFrame) -> DataFrame:
+    """The pairs of a document and an item whose ``hits`` hold a consistent occurrence."""
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            good = []
+            for windows, hits in zip(b.column("windows").to_pylist(), b.column("hits")):
+                fields = hits.values.flatten()
+                good.append(holds_occurrence(np.stack([f.to_numpy().astype(np.int64) for f in fields], axis=1), windows))
+            yield b.select(["id_a", "id_b", "item_a", "item_b"]).filter(pa.array(good, pa.bool_()))
+
+    return pairs.mapInArrow(kept, "id_a long, id_b long, item_a long, item_b long")
+
+
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of a document (``id_a``, ``id_b`` of :func:`identified` over its text) and an ``item_id`` that it holds.
 
     ``share`` is the part of the item's windows found.  Slots have to be filled
-    consistently: a value of the item stands for one value in the document.
+    consistently: a value of the item stands for one value in the document, or
+    in one occurrence there.
     Null and short texts hold nothing.
     """
     known = identified(items.where("text is not null and item_id is not null"), "text")
@@ -112,7 +160,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     sought = of_items.select("template", F.col("id_a").alias("item_a"), F.col("id_b").alias("item_b"),
                              F.col("place").alias("item_place"), F.col("slot").alias("item_slot"))
     windows = template_windows(docs, "text")
-    hits = windows.join(F.broadcast(sought) if sought.count() <= MAX_SENT else sought, "template")
+    hits = saved(windows.join(F.broadcast(sought) if sought.count() <= MAX_SENT else sought, "template"))
     pair = ["id_a", "id_b", "item_a", "item_b"]
     per_value = hits.groupBy(*pair, "item_slot").agg(
         F.collect_set("item_place").alias("places"), F.min("slot").alias("low"), F.max("slot").alias("high"))
@@ -121,8 +169,13 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.sum((F.col("item_slot") != 0).cast("int")).alias("values"),
         F.sum(((F.col("item_slot") != 0) & (F.col("low") != F.col("high"))).cast("int")).alias("mixed"))
     sizes = of_items.groupBy(F.col("id_a").alias("item_a"), F.col("id_b").alias("item_b")).agg(F.count("*").alias("windows"))
-    leaks = met.join(sizes, ["item_a", "item_b"]).withColumn("share", F.col("found") / F.col("windows")).where(
-        (F.col("share") >= LEAST_SHARE) & (F.col("mixed") <= MOST_MIXED * F.col("values")))
+    held = saved(met.join(sizes, ["item_a", "item_b"]).withColumn("share", F.col("found") / F.col("windows")).where(F.col("share") >= LEAST_SHARE))
+    clear = F.col("mixed") <= MOST_MIXED * F.col("values")
+    # several copies, or a template that the item repeats, mix values that each occurrence keeps apart
+    unclear = hits.join(held.where(~clear).select(*pair, "windows"), pair).groupBy(*pair, "windows").agg(
+        F.collect_list(F.struct("item_place", "place", "item_slot", "slot")).alias("hits"))
+    leaks = held.where(clear).select(*pair, "share").union(
+        held.join(_with_occurrence(unclear), pair, "left_semi").select(*pair, "share"))
     named = known.select("item_id", F.col("id_a").alias("item_a"), F.col("id_b").alias("item_b"))
     return leaks.join(named, ["item_a", "item_b"]).select("id_a", "id_b", "item_id", "share")
 

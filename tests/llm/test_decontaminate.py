@@ -7,6 +7,7 @@ from collections import Counter
 
 from corpus import frame, odd_texts, sentence
 
+from airpair.llm.common import identified
 from airpair.llm.decontaminate import find_leaks, without_leaks
 
 QUESTION = ("the baker {a} sold {n} loaves on monday and then {a} sold {m} more loaves on tuesday so how many loaves "
@@ -30,9 +31,23 @@ def test_reworded_slots_are_caught_and_clean_texts_stay(spark):
     assert without_leaks(docs.limit(0), items).count() == 0
 
 
+def test_each_occurrence_is_judged_by_itself(spark):
+    rng = random.Random(4)
+    repeats = "Hand over 3 red pens to the man in the hat and 5 red pens to the man in the hat"
+    fill = lambda a, n, m, k: QUESTION.format(a=a, n=n, m=m, k=k)
+    items = spark.createDataFrame([(1, fill("Anna", 12, 30, 500)), (2, repeats)], "item_id long, text string")
+    longer = fill("Robert", 7, 1250, 80).replace("on tuesday", "on the next tuesday")
+    mixed = QUESTION.replace("{a}", "{}").format("Tom", "Eve", "Max", "Joe", n=1, m=2, k=3)
+    other = sentence(rng, 40)
+    texts = [f"{other} {fill('Anna', 12, 30, 500)} {other} {fill('Robert', 7, 1250, 80)}", f"{other} {repeats} {other}",
+             f"{longer} {other} {longer.replace('Robert', 'Maria').replace('7', '9')}", f"{mixed} {other} {mixed}"]
+    docs = identified(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "text")
+    leaks = find_leaks(docs, items).join(docs, ["id_a", "id_b"]).select("doc_id", "item_id").collect()
+    assert sorted(map(tuple, leaks)) == [(0, 1), (1, 2), (2, 1)]
+
+
 def test_large_benchmarks_join_by_shuffle(spark, monkeypatch):
     from airpair.llm import decontaminate
-    from airpair.llm.common import identified
 
     rng = random.Random(5)
     items = spark.createDataFrame([(i, sentence(rng, 20)) for i in range(30)], "item_id long, text string")
