@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from airpair.llm.common import identified, saved
 from airpair.sources.tables import table
 
-#: Words of a template window; shorter items are not looked for.
+#: Words of a template window.
 WINDOW = 8
+#: Words of an item that is looked for, at least; one or two words are a phrase, not a question.
+LEAST_WORDS = 3
 #: Words of a window that have to be other than placeholders.
 LEAST_PLAIN = 5
 #: Share of an item's windows that a document has to hold.
@@ -56,13 +58,50 @@ class _Words(dict):
         found = self[word] = len(self.codes) - 1
         return found
 
-    def templates(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Text number, place, template hash and first slot value of every window that holds enough plain words."""
+    def _placed(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Word number, text number and place in the text of every word."""
         words = [t.split() for t in texts]
         sizes = np.array([len(w) for w in words])
         x = np.concatenate([np.fromiter(map(self.__getitem__, w), np.int64, len(w)) for w in words] or [np.zeros(0, np.int64)])
         text, begins = np.repeat(np.arange(len(texts)), sizes), np.cumsum(sizes) - sizes
-        place = np.arange(len(x)) - begins[text]
+        return x, text, np.arange(len(x)) - begins[text]
+
+    def runs(self, texts: list[str], sizes: list[int], sought: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Like :meth:`templates`, for all runs of ``sizes`` words; where few plain words remain, the hash holds the slot values too.
+
+        ``sought`` are the hashes to return, in order; None stands for all.
+        """
+        x, text, place = self._placed(texts)
+        value, code, name = (np.array(a, np.uint64)[x] for a in (self.values, self.codes, self.names))
+        inner = np.where(np.append(True, np.array(self.ends, bool)[x])[:len(x)], code, name)
+        found = [(np.zeros(0, np.int64),) * 3]
+        for size in sizes:
+            n = max(len(x) - size + 1, 0)
+            template, exact, slots = np.full(n, size, np.uint64), np.full(n, size + (1 << 32), np.uint64), np.zeros(n, np.int64)
+            for k in range(size if n else 0):
+                words, values = (inner if k else code)[k:k + n], value[k:k + n]  # the first word opens the run
+                slots += words != values
+                template, exact = (template ^ words) * _MULTIPLIER, (exact ^ values) * _MULTIPLIER
+                template, exact = template ^ (template >> np.uint64(29)), exact ^ (exact >> np.uint64(29))
+            free = (slots <= WINDOW - LEAST_PLAIN) & (size - slots >= LEAST_PLAIN)
+            hashes = np.where(free, template, exact).view(np.int64)
+            good = text[:n] == text[size - 1:]
+            if sought is not None and len(sought):
+                good &= sought[np.minimum(np.searchsorted(sought, hashes), len(sought) - 1)] == hashes
+            found.append((text[:n][good], place[:n][good], hashes[good]))
+        of, at, hashes = (np.concatenate(c) for c in zip(*found))
+        return of, at, hashes, np.zeros(len(of), np.int64)
+
+    def wholes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each text as one run, with its number of words for the place; texts under LEAST_WORDS give none."""
+        sizes = [len(t.split()) for t in texts]
+        kept = [i for i, n in enumerate(sizes) if n >= LEAST_WORDS]
+        hashes = [self.runs([texts[i]], [sizes[i]])[2][0] for i in kept]
+        return np.array(kept, np.int64), np.array([sizes[i] for i in kept], np.int64), np.array(hashes, np.int64), np.zeros(len(kept), np.int64)
+
+    def templates(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Text number, place, template hash and first slot value of every window that holds enough plain words."""
+        x, text, place = self._placed(texts)
         if len(x) < WINDOW:
             return (np.zeros(0, np.int64),) * 4
         value, opens = np.array(self.values)[x], np.append(True, np.array(self.ends, bool)[x][:-1]) | (place == 0)
@@ -78,11 +117,12 @@ class _Words(dict):
         return text[good], place[good], template[good].view(np.int64), np.where(slot, value, 0)[good].view(np.int64)
 
 
-def template_windows(texts: DataFrame, text: str) -> DataFrame:
+def template_windows(texts: DataFrame, text: str, find: Callable[[_Words, list[str]], tuple] = _Words.templates) -> DataFrame:
     """The template windows of every text, with the columns ``id_a`` and ``id_b`` of ``texts``.
 
     Numbers, units and names inside a sentence become typed placeholders.
     ``slot`` is a hash of the word behind a placeholder at the window's start, else 0.
+    ``find`` may give other runs of words in place of the windows.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +132,7 @@ def template_windows(texts: DataFrame, text: str) -> DataFrame:
                 part = b.slice(at, 200)
                 if len(words) > 500_000:
                     words = _Words()
-                of, place, template, slot = words.templates([t or "" for t in part.column(2).to_pylist()])
+                of, place, template, slot = find(words, [t or "" for t in part.column(2).to_pylist()])
                 ids = [part.column(i).to_numpy()[of] for i in (0, 1)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*ids, place.astype(np.int32), template, slot)],
                                                  ["id_a", "id_b", "place", "template", "slot"])
@@ -153,13 +193,24 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``share`` is the part of the item's windows found.  Slots have to be filled
     consistently: a value of the item stands for one value in the document, or
     in one occurrence there.
-    Null and short texts hold nothing.
+    Null and empty texts hold nothing.  Items too short or with too many numbers
+    for several windows are met as a whole.
     """
     known = identified(items.where("text is not null and item_id is not null"), "text")
-    of_items = saved(template_windows(known.select("id_a", "id_b", "text").distinct(), "text"))
+    texts = known.select("id_a", "id_b", "text").distinct()
+    of_items = saved(template_windows(texts, "text"))
+    # one window is lost where the text before it changes how its first word reads, so such items are looked for as a whole
+    several = of_items.groupBy("id_a", "id_b").count().where("count > 1").select("id_a", "id_b")
+    wholes = saved(template_windows(texts.join(several, ["id_a", "id_b"], "left_anti"), "text", _Words.wholes))
+    sizes = [r.place for r in wholes.select("place").distinct().collect()]
+    of_items = of_items.join(several, ["id_a", "id_b"], "left_semi").union(wholes.withColumn("place", F.lit(0)))
     sought = of_items.select("template", F.col("id_a").alias("item_a"), F.col("id_b").alias("item_b"),
                              F.col("place").alias("item_place"), F.col("slot").alias("item_slot"))
     windows = template_windows(docs, "text")
+    if sizes:
+        few = wholes.count() <= MAX_SENT
+        hashes = np.array(sorted({r.template for r in wholes.select("template").collect()}), np.int64) if few else None
+        windows = windows.union(template_windows(docs, "text", lambda words, read: words.runs(read, sizes, hashes)))
     hits = saved(windows.join(F.broadcast(sought) if sought.count() <= MAX_SENT else sought, "template"))
     pair = ["id_a", "id_b", "item_a", "item_b"]
     per_value = hits.groupBy(*pair, "item_slot").agg(

@@ -46,6 +46,17 @@ def test_each_occurrence_is_judged_by_itself(spark):
     assert sorted(map(tuple, leaks)) == [(0, 1), (1, 2), (2, 1)]
 
 
+def test_short_and_number_heavy_items_are_found(spark):
+    rng = random.Random(8)
+    texts = ["What is the capital of France?", "What is 12 + 30 - 7 * 4 + 18 / 3 - 5 ?", "Who wrote Hamlet?"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    found = [f"{sentence(rng, 20)[:-1]} {t} {sentence(rng, 20)}" for t in texts]
+    clean = ["What is 12 + 30 - 7 * 4 + 18 / 3 - 6 ?", "Who wrote Faust?", "the capital of France", "What is", ""]
+    docs = identified(spark.createDataFrame(list(enumerate(found + texts + clean)), "doc_id long, text string"), "text")
+    leaks = find_leaks(docs, items).join(docs, ["id_a", "id_b"]).select("doc_id", "item_id", "share").collect()
+    assert sorted(map(tuple, leaks)) == [(i, i % 3, 1.0) for i in range(6)]
+
+
 def test_large_benchmarks_join_by_shuffle(spark, monkeypatch):
     from airpair.llm import decontaminate
 
