@@ -162,16 +162,16 @@ class SignatureTree:
             waiting += [(p, q) for p in halves(a) for q in halves(b) if p <= q]
 
 
-def _compared(ids: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, groups: np.ndarray | None, percent: int) -> list[tuple]:
-    """Pairs of one block to verify: enough to join it if no groups are known, else all between different groups."""
+def _compared(ids: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, groups: np.ndarray | None, percent: int) -> Iterator[list[tuple]]:
+    """Pairs of one block to verify, a few at a time: enough to join it if no groups are known, else all between different groups."""
     order = np.lexsort((ids, sizes))
     ids, tree = ids[order], SignatureTree(sizes[order], signatures[order], percent)
     if groups is not None:
-        groups, found = groups[order], []
+        groups = groups[order]
         for i, j in tree.pairs():
             apart = groups[i] != groups[j]
-            found += zip(ids[i[apart]].tolist(), ids[j[apart]].tolist())
-        return found
+            yield list(zip(ids[i[apart]].tolist(), ids[j[apart]].tolist()))
+        return
     root = list(range(len(ids)))
 
     def top(i: int) -> int:
@@ -186,7 +186,7 @@ def _compared(ids: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, groups
             if x != y:
                 root[max(x, y)] = min(x, y)
                 found.append((int(ids[a]), int(ids[b])))
-    return found
+    yield found
 
 
 def _pairs(blocks: DataFrame, percent: int, grouped: bool) -> DataFrame:
@@ -199,10 +199,11 @@ def _pairs(blocks: DataFrame, percent: int, grouped: bool) -> DataFrame:
             _, _, ids, sizes, signatures, groups = zip(*block)
             if len(ids) > 1:
                 bits = np.frombuffer(b"".join(signatures), np.uint64).reshape(-1, SIGNATURE)
-                out += _compared(np.array(ids), np.array(sizes), bits, np.array(groups) if grouped else None, percent)
-            if len(out) > 50_000:
-                yield batch(out)
-                out = []
+                for pairs in _compared(np.array(ids), np.array(sizes), bits, np.array(groups) if grouped else None, percent):
+                    out += pairs
+                    if len(out) > 50_000:
+                        yield batch(out)
+                        out = []
         if out:
             yield batch(out)
 
@@ -237,6 +238,29 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     return pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(linked, "a long, b long")
 
 
+def deal_groups(member: DataFrame) -> DataFrame:
+    """Deal the rows of blocks with several groups over parts, so that rows of different groups meet in some part.
+
+    ``member`` has ``id``, ``block``, its ``size`` and ``group``.  In a large
+    block the main group and all others are cut into chunks of about
+    BLOCK_ROWS; a part holds two chunks, of which one at most is of the main group.
+    """
+    mixed = member.groupBy("block").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min_by("group", "id").alias("main")).where("low <> high")
+    marked = member.join(mixed.select("block", "main"), "block")
+    others = marked.where((F.col("size") > BLOCK_ROWS) & (F.col("group") != F.col("main"))).groupBy("block").agg(F.count("*").alias("n_others"))
+    chunks = lambda n: F.ceil(n / BLOCK_ROWS).cast("int")
+    cut = marked.join(others, "block", "left").withColumns({"of_main": chunks(F.col("size") - F.col("n_others")), "of_others": chunks(F.col("n_others"))})
+    place = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    part = lambda i, j: i.cast("long") * F.col("of_others") + j
+    of_main = F.transform(upto("of_others"), lambda j: part(place("of_main"), j))
+    with_main = F.transform(upto("of_main"), lambda i: part(i, place("of_others")))
+    with_others = F.transform(upto("of_others"), lambda j: part(F.col("of_main") + F.least(j, place("of_others")), F.greatest(j, place("of_others"))))
+    parts = (F.when(F.col("n_others").isNull(), F.array(F.lit(0).cast("long")))
+             .when(F.col("group") == F.col("main"), of_main).otherwise(F.concat(with_main, with_others)))
+    return cut.select("id", "block", "group", F.explode(parts).alias("part"))
+
+
 def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
     """``row``, ``n_shingles`` and ``component`` of every row of ``docs`` (columns ``row``, ``text``).
 
@@ -249,8 +273,7 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     First each set is compared in its largest block, which joins most copies
     into groups; then all blocks are gone through again for pairs between
     different groups only, so a large group of copies is not compared pair by
-    pair.  A large block is dealt over several parts: the members of its main
-    group are spread, all others go to every part.
+    pair.  A large block is dealt over several parts of bounded size.
     """
     texts = docs.select(F.col("row").alias("doc_id"), "text")
     known = saved(profiles(texts, size, percent, common_shingles(texts, size)))
@@ -274,9 +297,7 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
 
     groups = connected_groups(links)
     member = inside.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("group", "id"))
-    mixed = member.groupBy("block").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min_by("group", "id").alias("main")).where("low <> high")
-    dealt = member.join(mixed, "block").select(
-        "id", "block", "group", F.explode(F.when(F.col("group") == F.col("main"), F.array(spread)).otherwise(F.sequence(F.lit(0), parts - 1))).alias("part"))
+    dealt = deal_groups(member)
     rest = saved(_pairs(dealt.join(signed, "id"), percent, grouped=True))
     links = links.union(_verified(rest, texts, size, percent))
 

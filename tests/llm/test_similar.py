@@ -61,3 +61,17 @@ def test_one_of_each_group_stays(spark):
     assert len(kept) == len(set(plainly(texts + [texts[3], texts[60]], 5, 80)))
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert one_of_each(empty).count() == 0
+
+
+def test_parts_of_large_blocks_are_bounded(spark, monkeypatch):
+    from airpair.llm import similar
+
+    monkeypatch.setattr(similar, "BLOCK_ROWS", 20)
+    rows = [(i, 1, 200, 0 if i < 80 else i) for i in range(200)] + [(i, 2, 3, i) for i in range(3)]
+    dealt = similar.deal_groups(spark.createDataFrame(rows, "id long, block long, size long, group long")).collect()
+    parts = {}
+    for r in dealt:
+        parts.setdefault((r.block, r.part), []).append((r.id, r.group))
+    met = {(b, x, y) for (b, _), members in parts.items() for x, g in members for y, h in members if x < y and g != h}
+    assert met == {(b, x, y) for x, b, _, g in rows for y, c, _, h in rows if b == c and x < y and g != h}
+    assert max(map(len, parts.values())) <= 80
