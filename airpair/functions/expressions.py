@@ -18,8 +18,8 @@ EXACT = "decimal(30,10)"
 
 # Accepted event-time text: a date, a time with optional seconds and fraction,
 # and an optional zone (Z or +hh:mm); 'T' or a space between date and time.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 # Numeric text as a JSON producer would write it inside a string.
 NUMBER_TEXT_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -55,8 +55,13 @@ def hour_start(ts: Column) -> Column:
 
 
 def temperature_humidity_index(temperature_exact: Column, humidity_exact: Column) -> Column:
-    """Temperature plus 5% of humidity, rounded half up to 3 decimals, as an exact decimal."""
-    return F.round(temperature_exact + F.lit(0.05).cast("decimal(3,2)") * humidity_exact, 3).cast(EXACT)
+    """Temperature plus 5% of humidity, rounded half up to 3 decimals, as an exact decimal; null if too large for one."""
+    return F.round(temperature_exact + F.lit(0.05).cast("decimal(3,2)") * humidity_exact, 3).try_cast(EXACT)
+
+
+def plain_index(temperature: Column, humidity: Column) -> Column:
+    """The same index from doubles, for values too large for an exact decimal."""
+    return F.round(temperature + F.lit(0.05) * humidity, 3)
 
 
 def air_quality_level(pm2_5: Column) -> Column:
@@ -83,9 +88,14 @@ def round_half_up(x: Column, digits: int) -> Column:
     return F.round(x, digits).cast("double")
 
 
-def exact_mean(exact: Column, digits: int = 3) -> Column:
-    """Aggregate: the exact decimal mean, rounded half up, as a double."""
-    return F.round(F.avg(exact), digits).cast("double")
+def exact_mean(exact: Column, value: Column, digits: int = 3) -> Column:
+    """Aggregate: the exact decimal mean, rounded half up, as a double.
+
+    ``value`` holds the same values as doubles.  A group with a value too large
+    for an exact decimal gets the mean of its doubles.
+    """
+    exactly = F.round(F.avg(exact), digits).cast("double")
+    return F.when(F.count(exact) == F.count(value), exactly).otherwise(F.round(F.avg(value), digits))
 
 
 def ends_with_object(text: Column, options: dict[str, str]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airpair.config import AIR_QUALITY_BOUNDS, PM_TOPIC
-from airpair.functions.expressions import air_quality_level, hour_start
+from airpair.functions.expressions import air_quality_level, exact_mean, hour_start
 from airpair.operators.sequences import nearest_rank
 
 
@@ -30,7 +30,7 @@ def level_rollup(readings: DataFrame) -> DataFrame:
     out = pm.rollup("hour_start", "air_quality_level").agg(
         (F.grouping("hour_start") + F.grouping("air_quality_level")).cast("int").alias("grouping_level"),
         F.count(F.lit(1)).alias("readings"),
-        F.round(F.avg("measure_1_exact"), 3).cast("double").alias("mean_pm2_5"),
+        exact_mean(F.col("measure_1_exact"), F.col("measure_1")).alias("mean_pm2_5"),
     )
     return out.select("hour_start", "air_quality_level", "grouping_level", "readings", "mean_pm2_5")
 

@@ -23,6 +23,7 @@ from airpair.functions.expressions import (
     ends_with_object,
     epoch_floor,
     event_time,
+    plain_index,
     temperature_humidity_index,
     window_label,
 )
@@ -172,7 +173,7 @@ def enrich_weather(readings: DataFrame, window_seconds: int = 10) -> DataFrame:
         window_label(epoch_floor(F.col("event_time"), window_seconds)).alias("window_start"),
         F.col("measure_1").alias("temperature"),
         F.col("measure_2").alias("humidity"),
-        thi.cast("double").alias("temperature_humidity_index"),
+        F.coalesce(thi.cast("double"), plain_index(F.col("measure_1"), F.col("measure_2"))).alias("temperature_humidity_index"),
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airpair.functions.expressions import EXACT, epoch_floor, window_label
+from airpair.functions.expressions import EXACT, epoch_floor, exact_mean, window_label
 from airpair.operators.sequences import nearest_rank, previous_values, running_sum, with_chunk
 
 SENSOR_KEYS = ("topic", "sensor_id")
@@ -78,13 +78,13 @@ def per_sensor_window_averages(readings: DataFrame, window_seconds: int = 60) ->
     out = r.groupBy(*SENSOR_KEYS, "window_epoch").agg(
         F.round(F.avg("measure_1_exact"), 3).alias("measure_1_exact"),
         F.round(F.avg("measure_2_exact"), 3).alias("measure_2_exact"),
+        exact_mean(F.col("measure_1_exact"), F.col("measure_1")).alias("measure_1"),
+        exact_mean(F.col("measure_2_exact"), F.col("measure_2")).alias("measure_2"),
         F.count(F.lit(1)).alias("readings"),
     )
     return out.select(
         *SENSOR_KEYS, "window_epoch", window_label(F.col("window_epoch")).alias("window_start"),
-        F.col("measure_1_exact").cast("double").alias("measure_1"),
-        F.col("measure_2_exact").cast("double").alias("measure_2"),
-        "measure_1_exact", "measure_2_exact", "readings",
+        "measure_1", "measure_2", "measure_1_exact", "measure_2_exact", "readings",
     )
 
 
@@ -153,7 +153,7 @@ def trend_slopes(readings: DataFrame) -> DataFrame:
 
 def normalized_id(c: str = "sensor_id") -> F.Column:
     """Sensor id with surrounding white space removed and lower-cased, for matching across sources."""
-    return F.lower(F.trim(F.col(c)))
+    return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+\z", ""))
 
 
 def registry_current(sensors: DataFrame) -> DataFrame:
@@ -163,6 +163,12 @@ def registry_current(sensors: DataFrame) -> DataFrame:
     return out.select("sensor_id", "_r.kind", "_r.site_code", "_r.model", "_r.installed_at", "_r.retired_at", "registrations")
 
 
+def latest_rows(registry: DataFrame) -> DataFrame:
+    """Of several rows per ``sensor_id`` in a registry, the one installed last; of equal ones, that counting most registrations."""
+    order = F.struct("installed_at", "registrations", "kind", "site_code", "model", "retired_at")
+    return registry.groupBy("sensor_id").agg(F.max_by(F.struct(*registry.columns[1:]), order).alias("_r")).select("sensor_id", "_r.*")
+
+
 def readings_outside_service(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Readings of registered sensors outside every registration's service period, per topic and sensor.
 
@@ -197,8 +203,8 @@ def site_paired_windows(readings: DataFrame, sensors: DataFrame, window_seconds:
     is_w = F.col("topic") == WEATHER_TOPIC
     is_p = F.col("topic") == PM_TOPIC
     out = r.groupBy("site_code", "window_epoch").agg(
-        F.round(F.avg(F.when(is_w, F.col("measure_1_exact"))), 3).cast("double").alias("avg_temperature"),
-        F.round(F.avg(F.when(is_p, F.col("measure_1_exact"))), 3).cast("double").alias("avg_pm2_5"),
+        exact_mean(F.when(is_w, F.col("measure_1_exact")), F.when(is_w, F.col("measure_1"))).alias("avg_temperature"),
+        exact_mean(F.when(is_p, F.col("measure_1_exact")), F.when(is_p, F.col("measure_1"))).alias("avg_pm2_5"),
         F.count(F.when(is_w, 1)).alias("weather_readings"),
         F.count(F.when(is_p, 1)).alias("pm_readings"),
     ).where((F.col("weather_readings") > 0) & (F.col("pm_readings") > 0))
@@ -223,7 +229,7 @@ def fault_period_readings(readings: DataFrame, faults: DataFrame) -> DataFrame:
     r = named_sensors(readings).withColumn("_id", normalized_id()).select("_id", "event_time", "measure_1", "measure_1_exact")
     hits = r.join(f, (r["_id"] == f["_id"]) & in_fault(r["event_time"], f["fault_start"], f["fault_end"])).groupBy("fault_id").agg(
         F.count(F.lit(1)).alias("readings"),
-        F.round(F.avg("measure_1_exact"), 3).cast("double").alias("mean_measure_1"),
+        exact_mean(F.col("measure_1_exact"), F.col("measure_1")).alias("mean_measure_1"),
         F.min("measure_1").alias("min_measure_1"),
         F.max("measure_1").alias("max_measure_1"),
     )

@@ -18,6 +18,7 @@ from airpair.config import DEFAULT_WINDOW_SECONDS, PM_TOPIC, WEATHER_TOPIC
 from airpair.functions.expressions import (
     epoch_floor,
     exact_mean,
+    plain_index,
     temperature_humidity_index,
     window_label,
 )
@@ -33,14 +34,18 @@ def with_window(readings: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECOND
     return readings.withColumn("window_epoch", epoch_floor(F.col("event_time"), window_seconds))
 
 
+def _mean(when, measure: str):
+    return exact_mean(F.when(when, F.col(f"{measure}_exact")), F.when(when, F.col(measure)))
+
+
 def _weather_aggs(when=None):
     is_w = F.col("topic") == WEATHER_TOPIC
     cond = is_w if when is None else (is_w & when)
     thi = temperature_humidity_index(F.col("measure_1_exact"), F.col("measure_2_exact"))
     return [
-        exact_mean(F.when(cond, F.col("measure_1_exact"))).alias("avg_temperature"),
-        exact_mean(F.when(cond, F.col("measure_2_exact"))).alias("avg_humidity"),
-        exact_mean(F.when(cond, thi)).alias("avg_temperature_humidity_index"),
+        _mean(cond, "measure_1").alias("avg_temperature"),
+        _mean(cond, "measure_2").alias("avg_humidity"),
+        exact_mean(F.when(cond, thi), F.when(cond, plain_index(F.col("measure_1"), F.col("measure_2")))).alias("avg_temperature_humidity_index"),
         F.count(F.when(cond, F.lit(1))).alias("weather_record_count"),
     ]
 
@@ -49,8 +54,8 @@ def _pm_aggs(when=None):
     is_p = F.col("topic") == PM_TOPIC
     cond = is_p if when is None else (is_p & when)
     return [
-        exact_mean(F.when(cond, F.col("measure_1_exact"))).alias("avg_pm2_5"),
-        exact_mean(F.when(cond, F.col("measure_2_exact"))).alias("avg_pm10"),
+        _mean(cond, "measure_1").alias("avg_pm2_5"),
+        _mean(cond, "measure_2").alias("avg_pm10"),
         F.count(F.when(cond, F.lit(1))).alias("pm_record_count"),
     ]
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from airpair.config import PM_TOPIC, WEATHER_TOPIC
 from airpair.functions.expressions import epoch_floor, exact_mean, window_label
-from airpair.operators import air_quality, correlation, windows
-from airpair.plans.common import VALID_READINGS_SQL, readings, sql_half_up_mean, sql_hour
+from airpair.operators import air_quality, correlation, pollution_map, windows
+from airpair.plans.common import VALID_READINGS_SQL, readings, sensors, sql_half_up_mean, sql_hour
 from airpair.plans.pipeline_queries import ALIGNED_WINDOWS_SQL
 
 _LEVEL = ("CASE WHEN m1k <= 12000 THEN 'good' WHEN m1k <= 35400 THEN 'moderate' WHEN m1k <= 55400 THEN 'unhealthy_sensitive' "
@@ -35,6 +35,25 @@ SELECT hour_start, any_value(n) AS readings, min(CASE WHEN k >= ceil(n * 0.5) TH
        min(CASE WHEN k * 100 >= n * 95 THEN m1 END) AS p95_pm2_5, max(m1) AS max_pm2_5
 FROM ranked GROUP BY hour_start"""
 
+# PM2.5 per hour and grid cell from the sensors within 10 km of its centre, weighted by 1 / distance squared.
+HOURLY_POLLUTION_MAP_SQL = f"""WITH {VALID_READINGS_SQL},
+places AS (
+    SELECT lower(trim(sensor_id)) AS id, latitude AS lat, longitude AS lon FROM sensors WHERE trim(sensor_id) <> ''
+    QUALIFY row_number() OVER (PARTITION BY lower(trim(sensor_id)) ORDER BY installed_at DESC, latitude, longitude) = 1),
+boxes AS (
+    SELECT *, unnest(range(CAST(floor((lat - 0.15) / 0.05) AS BIGINT), CAST(floor((lat + 0.15) / 0.05) AS BIGINT) + 1)) AS lat_cell,
+           CAST(ceil(0.15 / cos(radians(lat)) / 0.05) AS BIGINT) AS reach
+    FROM places),
+cells AS (SELECT *, unnest(range(CAST(floor(lon / 0.05) AS BIGINT) - reach, CAST(floor(lon / 0.05) AS BIGINT) + reach + 1)) AS lon_cell FROM boxes),
+near AS (
+    SELECT id, lat_cell, lon_cell, 2 * 6371 * asin(sqrt(pow(sin(radians((lat_cell + 0.5) * 0.05 - lat) / 2), 2)
+           + cos(radians(lat)) * cos(radians((lat_cell + 0.5) * 0.05)) * pow(sin(radians((lon_cell + 0.5) * 0.05 - lon) / 2), 2))) AS km
+    FROM cells),
+means AS (SELECT lower(trim(sensor_id)) AS id, {sql_hour()} AS hour_start, avg(m1) AS m FROM readings
+          WHERE topic = 'particulate-matter' AND trim(sensor_id) <> '' GROUP BY ALL)
+SELECT hour_start, lat_cell, lon_cell, sum(m / pow(greatest(km, 0.1), 2)) / sum(1 / pow(greatest(km, 0.1), 2)) AS pm2_5, count(*) AS sensors
+FROM means JOIN near USING (id) WHERE km <= 10 GROUP BY ALL"""
+
 # The ten aligned 10-second windows with the highest mean PM2.5.
 TOP_POLLUTED_WINDOWS_SQL = f"""WITH aligned AS ({ALIGNED_WINDOWS_SQL})
 SELECT CAST(row_number() OVER (ORDER BY avg_pm2_5 DESC, window_start ASC) AS INTEGER) AS rank, window_start, avg_pm2_5, avg_pm10,
@@ -116,15 +135,20 @@ def sliding_window_averages(spark: SparkSession, base_dir: str, size: int = 60,
     """
     r = readings(spark, base_dir)
     starts = F.sequence(F.lit(0), F.lit(size // step - 1))
-    fanned = r.select("topic", "measure_1_exact", epoch_floor(F.col("event_time"), step).alias("_s"),
+    fanned = r.select("topic", "measure_1", "measure_1_exact", epoch_floor(F.col("event_time"), step).alias("_s"),
                       F.explode(starts).alias("_k"))
     fanned = fanned.withColumn("window_epoch", F.col("_s") - F.col("_k") * step)
     is_w, is_p = F.col("topic") == WEATHER_TOPIC, F.col("topic") == PM_TOPIC
     out = fanned.groupBy("window_epoch").agg(
-        exact_mean(F.when(is_w, F.col("measure_1_exact"))).alias("avg_temperature"),
-        exact_mean(F.when(is_p, F.col("measure_1_exact"))).alias("avg_pm2_5"),
+        exact_mean(F.when(is_w, F.col("measure_1_exact")), F.when(is_w, F.col("measure_1"))).alias("avg_temperature"),
+        exact_mean(F.when(is_p, F.col("measure_1_exact")), F.when(is_p, F.col("measure_1"))).alias("avg_pm2_5"),
         F.count(F.when(is_w, 1)).alias("weather_readings"),
         F.count(F.when(is_p, 1)).alias("pm_readings"),
     )
     return out.select(window_label(F.col("window_epoch")).alias("window_start"), "avg_temperature", "avg_pm2_5",
                       "weather_readings", "pm_readings")
+
+
+def hourly_pollution_map(spark: SparkSession, base_dir: str, radius_km: float = 10.0) -> DataFrame:
+    """PM2.5 over the monitored area per hour, estimated from nearby sensors."""
+    return pollution_map.pollution_map(readings(spark, base_dir), sensors(spark, base_dir), radius_km)

@@ -27,7 +27,7 @@ def start_watermarked_windows(source: DataFrame, root: str, checkpoint: str, win
         spark = envelopes.sparkSession
         before = lambda name, schema: read_epochs(spark, f"{root}/{name}", schema, before=epoch_id).where(F.col("epoch") == epoch_id - 1)
         was = before("newest", "event_time timestamp").agg(F.max("event_time")).first()[0]
-        readings = valid_readings(envelopes).select("topic", "batch_id", "event_time", "measure_1_exact", "measure_2_exact").persist()
+        readings = valid_readings(envelopes).select("topic", "batch_id", "event_time", "measure_1", "measure_2", "measure_1_exact", "measure_2_exact").persist()
         try:
             earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)  # one row for each batch id
             marks = readings.groupBy("batch_id").agg(F.max("event_time").alias("newest")).select(
