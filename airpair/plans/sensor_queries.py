@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airpair.config import PM_TOPIC
+from airpair.operators import readings_table
 from airpair.operators import sensors as ops
 from airpair.operators.windows import correlation_by
 from airpair.plans.common import (
@@ -19,6 +20,19 @@ from airpair.plans.common import (
     sql_pearson,
     sql_window,
 )
+from airpair.sources.merges import merge_rows, replace_partitions
+from airpair.streaming.scratch import run_folder
+
+# Distinct readings with the registration in force and a mark for confirmed faults.
+READING_FACT_TABLE_SQL = f"""WITH {VALID_READINGS_SQL},
+once AS (SELECT DISTINCT topic, sensor_id, event_time, m1, m2, nullif(lower(trim(sensor_id)), '') AS id FROM readings)
+SELECT o.topic, o.sensor_id, o.event_time, o.m1 AS measure_1, o.m2 AS measure_2, CAST(o.event_time AS DATE) AS event_date, s.site_code, s.model,
+       o.id IS NOT NULL AND EXISTS (SELECT 1 FROM sensor_faults f WHERE lower(trim(f.sensor_id)) = o.id AND f.fault_kind <> 'suspected'
+            AND f.fault_start <= o.event_time AND (f.fault_end IS NULL OR f.fault_end > o.event_time)) AS in_fault
+FROM once o LEFT JOIN sensors s ON lower(trim(s.sensor_id)) = o.id AND s.installed_at <= o.event_time
+     AND (s.retired_at IS NULL OR s.retired_at > o.event_time)
+QUALIFY row_number() OVER (PARTITION BY o.topic, o.sensor_id, o.event_time, o.m1, o.m2
+                           ORDER BY s.installed_at DESC, s.site_code, s.model NULLS LAST) = 1"""
 
 # Per sensor: readings, distinct times, event range and 10-second windows.
 SENSOR_ACTIVITY_SQL = f"""WITH {VALID_READINGS_SQL}
@@ -123,9 +137,17 @@ def per_sensor_window_averages(spark: SparkSession, base_dir: str, window_second
     return out.select("topic", "sensor_id", "window_start", "measure_1", "measure_2", "readings")
 
 
-def registry_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One current registry row per normalized sensor id."""
-    return ops.registry_current(sensors(spark, base_dir))
+def reading_fact_table(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The clean readings table at ``path``, partitioned by event date; dates that are loaded again are replaced."""
+    once = materialized(readings_table.distinct_readings(readings(spark, base_dir)))
+    facts = readings_table.with_registration(once, sensors(spark, base_dir), faults(spark, base_dir))
+    return replace_partitions(facts, path or run_folder(spark, "readings"), "event_date")
+
+
+def registry_current(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The registry table at ``path`` after merging the landed registrations: one current row per normalized sensor id."""
+    current = ops.registry_current(sensors(spark, base_dir)).withColumn("bucket", F.pmod(F.crc32("sensor_id"), F.lit(8)).cast("int"))
+    return merge_rows(materialized(current), path or run_folder(spark, "registry"), "bucket", ops.latest_rows).drop("bucket")
 
 
 def unregistered_sensors(spark: SparkSession, base_dir: str) -> DataFrame:
