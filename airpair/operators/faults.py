@@ -91,5 +91,6 @@ def score_units(readings: DataFrame, faults: DataFrame, seed: int = 11) -> DataF
     if train.where(F.col("label")).limit(1).count() == 0 or train.where(~F.col("label")).limit(1).count() == 0:
         scored = test.withColumn("fault_score", F.lit(0.0))
     else:
-        scored = pipe.fit(train).transform(test).withColumn("fault_score", vector_to_array("probability")[1])
+        # The order of rows decides between equally good splits.
+        scored = pipe.fit(train.orderBy(*SENSOR_KEYS, "window_start")).transform(test).withColumn("fault_score", vector_to_array("probability")[1])
     return scored.select(*SENSOR_KEYS, "window_start", F.col("fault_score").cast("double"), "label")

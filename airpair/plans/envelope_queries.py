@@ -4,9 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airpair.operators import envelopes
+from airpair.operators import envelopes, payload_fields
 from airpair.plans.common import VALID_READINGS_SQL, messages, readings, sql_hour, sql_window
 
+# Own fields of every JSON object with the type of their last value; NaN and infinity, which DuckDB can't read, become 0.
+PAYLOAD_FIELD_PROFILE_SQL = r"""WITH once AS (
+    SELECT topic, "partition" AS part, "offset" AS off, any_value("timestamp") AS arrival,
+           regexp_replace(any_value(decode(value)), ':\s*[+-]?(NaN|Infinity)', ':0', 'g') AS txt
+    FROM sensor_messages WHERE topic IN ('weather-sensors', 'particulate-matter') AND value IS NOT NULL GROUP BY ALL),
+objects AS (SELECT * FROM once WHERE json_valid(txt) AND json_type(txt) = 'OBJECT'),
+fields AS (SELECT o.topic, o.part, o.off, o.arrival, je.key AS field, arg_max(je.type, je.id) AS type FROM objects o, json_each(o.txt) je GROUP BY ALL)
+SELECT topic, field, CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' WHEN 'OBJECT' THEN 'object'
+       WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type, count(*) AS messages, min(arrival) AS first_seen, max(arrival) AS last_seen
+FROM fields GROUP BY ALL"""
+
 # Positions landed more than once.
 DUPLICATE_ENVELOPE_REPORT_SQL = """
 SELECT topic, "partition", "offset", count(*) AS copies FROM sensor_messages GROUP BY ALL HAVING count(*) > 1"""
@@ -96,3 +107,8 @@ def stream_batch_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def split_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Windows spread over several micro-batches."""
     return envelopes.split_windows(readings(spark, base_dir))
+
+
+def payload_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields and value types that each topic's payloads carry, and since when."""
+    return payload_fields.payload_field_profile(messages(spark, base_dir))

@@ -9,7 +9,9 @@ from airpair.config import Profile, use_utc
 from airpair.functions.expressions import sorted_json
 from airpair.operators import ingest, pipeline, windows
 from airpair.plans.common import VALID_READINGS_SQL, sql_half_up_mean, sql_pearson, sql_window
+from airpair.sources.merges import replace_partitions
 from airpair.sources.tables import sensor_messages
+from airpair.streaming.scratch import run_folder
 
 
 def _sides_sql(window: str, scope: str = "") -> str:
@@ -45,8 +47,11 @@ ALIGNED_WINDOWS_SQL = _sides_sql(sql_window(10)) + "\nSELECT * FROM aligned"
 HOURLY_WINDOW_CORRELATION_SQL = _sides_sql(sql_window(3600)) + f"""
 SELECT *, (SELECT {sql_pearson('avg_temperature', 'avg_pm2_5')} FROM aligned) AS temperature_pm25_correlation FROM aligned"""
 
+# Sums and means per batch and window, as the tables ``sides`` and ``aligned``.
+BATCH_SIDES_SQL = _sides_sql(sql_window(10), "batch_id")
+
 # The streaming job's rows: windows aligned within each batch, with the batch's correlation.
-SENSOR_STREAM_ETL_SQL = _sides_sql(sql_window(10), "batch_id") + f""",
+SENSOR_STREAM_ETL_SQL = BATCH_SIDES_SQL + f""",
 stats AS (SELECT batch_id, {sql_pearson('avg_temperature', 'avg_pm2_5')} AS temperature_pm25_correlation FROM aligned GROUP BY batch_id)
 SELECT window_start, avg_temperature, avg_humidity, avg_temperature_humidity_index, avg_pm2_5, avg_pm10,
        weather_record_count, pm_record_count, batch_id, temperature_pm25_correlation, 'single_node' AS execution_mode
@@ -86,18 +91,6 @@ def _readings(spark: SparkSession, base_dir: str, distinct_positions: bool = Fal
     return ingest.valid_readings(sensor_messages(spark, base_dir), distinct_positions=distinct_positions)
 
 
-def sensor_stream_etl(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Result rows of the single-node job over the landed envelopes, one scope per batch_id."""
-    use_utc(spark)
-    return pipeline.process_batch(sensor_messages(spark, base_dir), Profile.single_node())
-
-
-def sensor_stream_etl_distributed(spark: SparkSession, base_dir: str, partitions: int = 4) -> DataFrame:
-    """Result rows of the distributed profile: the same values, labelled with mode and partition count."""
-    use_utc(spark)
-    return pipeline.process_batch(sensor_messages(spark, base_dir), Profile.distributed(partitions))
-
-
 def valid_weather_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded, validated and enriched weather readings, copies included."""
     return ingest.enrich_weather(_readings(spark, base_dir)).select(
@@ -110,10 +103,10 @@ def valid_pm_readings(spark: SparkSession, base_dir: str) -> DataFrame:
         "partition", "offset", "batch_id", "sensor_id", "event_time", "pm2_5", "pm10", "window_start", "air_quality_level")
 
 
-def quarantine_invalid_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rejected envelopes of both topics with the first reason each fails."""
+def quarantine_invalid_messages(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write rejected envelopes of both topics, with the first reason each fails, to the quarantine table at ``path``."""
     use_utc(spark)
-    return ingest.rejected_envelopes(sensor_messages(spark, base_dir))
+    return replace_partitions(ingest.rejected_envelopes(sensor_messages(spark, base_dir)), path or run_folder(spark, "quarantine"), "topic")
 
 
 def weather_by_window(spark: SparkSession, base_dir: str, window_seconds: int = 10) -> DataFrame:
@@ -167,5 +160,6 @@ def batch_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def result_json_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Result rows serialized as JSON objects with sorted keys and nulls kept."""
-    results = sensor_stream_etl(spark, base_dir)
+    use_utc(spark)
+    results = pipeline.process_batch(sensor_messages(spark, base_dir), Profile.single_node())
     return results.select("batch_id", "window_start", sorted_json(results.columns).alias("json"))

@@ -10,11 +10,22 @@ def reference_sql() -> dict[str, str]:
     """Query name to DuckDB SQL."""
     from airpair.plans import air_quality_queries as a
     from airpair.plans import envelope_queries as e
+    from airpair.plans import feed_queries as f
     from airpair.plans import pipeline_queries as p
+    from airpair.plans import report_queries as r
     from airpair.plans import sensor_queries as s
     from airpair.plans import stream_queries as t
+    from airpair.plans import tradeoff_queries as o
 
     return {
+        "reading_fact_table": s.READING_FACT_TABLE_SQL,
+        "window_revisions": t.WINDOW_REVISIONS_SQL,
+        "feed_file_backfill": f.FEED_FILE_BACKFILL_SQL,
+        "watermark_delay_tradeoff": o.WATERMARK_DELAY_TRADEOFF_SQL,
+        "trigger_interval_tradeoff": o.TRIGGER_INTERVAL_TRADEOFF_SQL,
+        "hourly_pollution_map": a.HOURLY_POLLUTION_MAP_SQL,
+        "payload_field_profile": e.PAYLOAD_FIELD_PROFILE_SQL,
+        "run_window_table": r.RUN_WINDOW_TABLE_SQL,
         "top_polluted_windows": a.TOP_POLLUTED_WINDOWS_SQL,
         "top_sensors_by_pm": a.TOP_SENSORS_BY_PM_SQL,
         "stream_batch_metrics": e.STREAM_BATCH_METRICS_SQL,

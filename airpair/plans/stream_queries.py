@@ -11,8 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airpair.config import Profile
-from airpair.plans.common import VALID_READINGS_SQL
-from airpair.plans.pipeline_queries import ALIGNED_WINDOWS_SQL, SENSOR_STREAM_ETL_SQL
+from airpair.plans.common import VALID_READINGS_SQL, messages, sql_half_up_mean
+from airpair.plans.pipeline_queries import ALIGNED_WINDOWS_SQL, BATCH_SIDES_SQL, SENSOR_STREAM_ETL_SQL
+from airpair.streaming import archive, recovery, revisions, stateful, upsert, watermarked
+from airpair.streaming.etl import read_output, start_etl
+from airpair.streaming.replay import Replay
+from airpair.streaming.scratch import run_folder
+
+# Running means of each window after every batch that brings some of its readings.
+WINDOW_REVISIONS_SQL = f"""{BATCH_SIDES_SQL},
+totals AS (
+    SELECT batch_id, window_start, sum(ts) OVER so_far AS ts, sum(hs) OVER so_far AS hs, sum(xs) OVER so_far AS xs, sum(weather_record_count) OVER so_far AS w,
+           sum(p25s) OVER so_far AS p25s, sum(p10s) OVER so_far AS p10s, sum(pm_record_count) OVER so_far AS p
+    FROM sides WINDOW so_far AS (PARTITION BY window_start ORDER BY batch_id))
+SELECT batch_id, window_start, {sql_half_up_mean('ts', 'w')} AS avg_temperature, {sql_half_up_mean('hs', 'w')} AS avg_humidity,
+       {sql_half_up_mean('xs', 'w')} AS avg_temperature_humidity_index, w::BIGINT AS weather_record_count,
+       {sql_half_up_mean('p25s', 'p')} AS avg_pm2_5, {sql_half_up_mean('p10s', 'p')} AS avg_pm10, p::BIGINT AS pm_record_count,
+       row_number() OVER (PARTITION BY window_start ORDER BY batch_id) AS revision
+FROM totals WHERE w > 0 AND p > 0"""
 
 # After a failure and a restart, the output equals one uninterrupted run of the job.
 STREAM_RESTART_RECOVERY_SQL = SENSOR_STREAM_ETL_SQL
@@ -42,10 +58,29 @@ SELECT sensor_id, batch_id, event_time, part AS "partition", off AS "offset",
        ['good', 'moderate', 'unhealthy_sensitive', 'unhealthy'][p + 1] AS from_level,
        ['good', 'moderate', 'unhealthy_sensitive', 'unhealthy'][r + 1] AS to_level
 FROM seq WHERE p IS NOT NULL AND r >= 2 AND r > p"""
-from airpair.plans.common import messages
-from airpair.streaming import archive, recovery, stateful, upsert, watermarked
-from airpair.streaming.replay import Replay
-from airpair.streaming.scratch import run_folder
+
+
+def _streamed_etl(spark: SparkSession, base_dir: str, profile: Profile, output: str | None) -> DataFrame:
+    root = run_folder(spark, "etl")
+    output = output or f"{root}/output"
+    replay = Replay(messages(spark, base_dir), f"{root}/ranges").stage()
+    start_etl(replay.stream(), output, f"{root}/checkpoint", profile, available_now=True, read=replay.envelopes).awaitTermination()
+    return read_output(spark, output, profile)
+
+
+def sensor_stream_etl(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Run the single-node job over the envelope stream and read back the batch folders that it wrote to ``output``."""
+    return _streamed_etl(spark, base_dir, Profile.single_node(), output)
+
+
+def sensor_stream_etl_distributed(spark: SparkSession, base_dir: str, output: str | None = None, partitions: int = 4) -> DataFrame:
+    """The same job in its distributed profile: every micro-batch is spread over ``partitions``, which its rows name."""
+    return _streamed_etl(spark, base_dir, Profile.distributed(partitions), output)
+
+
+def window_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A corrected row for a window whenever a batch brings more of its readings."""
+    return revisions.read_revisions(spark, _replayed(spark, base_dir, revisions.start_window_revisions))
 
 
 def stream_restart_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,7 +137,6 @@ def throughput_benchmark_run(spark: SparkSession, base_dir: str, partitions: int
     from datetime import datetime, timezone
 
     from airpair.operators.report import run_summary
-    from airpair.streaming.etl import read_output, start_etl
 
     root = run_folder(spark, "throughput")
     replay = Replay(messages(spark, base_dir), f"{root}/ranges").stage()

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airpair.config import DEFAULT_TRIGGER, DEFAULT_WINDOW_SECONDS, RESULT_COLUMNS, Profile
 from airpair.operators.pipeline import process_batch
+from airpair.sources.merges import any_match
 from airpair.sources.sinks import write_batches_json
 from airpair.streaming.epochs import Reader, start_job
 
@@ -73,12 +74,7 @@ def read_output(spark: SparkSession, output_root: str, profile: Profile = Profil
     ]
     schema = T.StructType(fields)
     cols = list(RESULT_COLUMNS) + (["spark_partitions"] if profile.partitions is not None else [])
-    from py4j.protocol import Py4JJavaError
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.schema(schema).json(f"{output_root.rstrip('/')}/batch_*").select(*cols)
-    except (AnalysisException, Py4JJavaError):
+    batches = f"{output_root.rstrip('/')}/batch_*"
+    if not any_match(spark, batches):
         return spark.createDataFrame([], schema).select(*cols)
-
-
+    return spark.read.schema(schema).json(batches).select(*cols)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import StreamingQueryException
 
 from airpair.config import Profile
-from airpair.streaming.etl import read_output, start_etl
+from airpair.streaming.etl import InjectedFailure, read_output, start_etl
 from airpair.streaming.replay import Replay
 from airpair.streaming.scratch import run_folder
 
@@ -26,8 +26,9 @@ def run_with_restart(spark: SparkSession, messages: DataFrame, profile: Profile
                       fail_after=lambda epoch: epoch == fail_at)
     try:
         first.awaitTermination()
-    except StreamingQueryException:
-        pass
+    except StreamingQueryException as stopped:
+        if InjectedFailure.__name__ not in str(stopped):
+            raise
     second = start_etl(replay.stream(), output, checkpoint, profile, available_now=True, read=replay.envelopes)
     second.awaitTermination()
     return read_output(spark, output, profile)

@@ -13,12 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Envelopes in a range, about; larger tables are replayed in more ranges.
+RANGE_ROWS = 2_000_000
+
+
 class Replay:
-    """``messages`` in ``ranges`` of rising batch ids, staged below ``folder``."""
+    """``messages`` in ``ranges`` of rising batch ids or more, staged below ``folder``."""
 
     def __init__(self, messages: DataFrame, folder: str, ranges: int = 4):
         self.messages, self.folder, self.staged = messages, folder, 0
-        lo, hi = messages.agg(F.min("batch_id"), F.max("batch_id")).first()
+        lo, hi, rows = messages.agg(F.min("batch_id"), F.max("batch_id"), F.count("*")).first()
+        ranges = max(ranges, -(-rows // RANGE_ROWS))
         lo, hi = (0, 0) if lo is None else (int(lo), int(hi))
         width = -(-(hi - lo + 1) // ranges)
         self.bounds = [(start, start + width - 1) for start in range(lo, hi + 1, width)]

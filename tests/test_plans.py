@@ -24,7 +24,7 @@ def spikes(spark, base):
 # Per-sensor queries continue from a checkpointed copy of the parsed readings; their operators are
 # checked here over the parsed readings themselves.
 QUERIES = [
-    pipeline_queries.sensor_stream_etl, pipeline_queries.aligned_windows, pipeline_queries.hourly_window_correlation,
+    pipeline_queries.result_json_lines, pipeline_queries.aligned_windows, pipeline_queries.hourly_window_correlation,
     envelope_queries.stream_batch_metrics, envelope_queries.replayed_payloads, silence_gaps, sessions, spikes,
     sensor_queries.asof_weather_for_pm, air_quality_queries.hourly_pm_percentiles, air_quality_queries.lagged_correlation,
     air_quality_queries.air_quality_rollup,
