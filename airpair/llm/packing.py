@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import deque
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from airpair.llm.token_counts import byte_letters, vocabulary_path
+from airpair.llm.token_counts import WHITE_SPACE, byte_letters, vocabulary_path
 from airpair.sources.tables import table
 
 #: What a cut costs, in tokens of padding: between documents, after a sentence, elsewhere.
@@ -25,6 +26,7 @@ STEP = 64
 #: Tokens that are planned together.
 BLOCK = 1 << 19
 _PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_LONG_BLANK = re.compile(f"[{WHITE_SPACE}]{{10000,}}")
 
 PIECES = T.StructType([
     T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
@@ -44,13 +46,23 @@ class TextIds:
         in_order = [vocab["".join(m if isinstance(m, list) else m.split(" "))] for m in spec["model"]["merges"]]
         if in_order != sorted(in_order):
             raise ValueError(f"{path}: ids do not follow the order of merges")
-        self.encoding = tiktoken.Encoding(
-            path, pat_str=_PIECE, mergeable_ranks={bytes(map(byte.__getitem__, t)): i for t, i in vocab.items()}, special_tokens=special)
+        ranks = {bytes(map(byte.__getitem__, t)): i for t, i in vocab.items()}
+        self.encoding = tiktoken.Encoding(path, pat_str=_PIECE, mergeable_ranks=ranks, special_tokens=special)
+        self.one_piece = tiktoken.Encoding(f"{path} in one piece", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        self.special = tuple(special)
         self.ends_sentence = np.zeros(self.encoding.n_vocab, bool)
         self.ends_sentence[[i for t, i in vocab.items() if t[-1] in ".!?" or t[-1] == byte_letters()[10]]] = True
 
     def encode(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+        parts, done = [], 0
+        for run in _LONG_BLANK.finditer(text):
+            # The pattern would search a long run blank by blank: it is one piece, less a last blank that text follows.
+            end = run.end() - (run.end() < len(text) and not text.startswith(self.special, run.end()))
+            parts += [self.encoding.encode_to_numpy(text[done:run.start()], allowed_special="all"),
+                      self.one_piece.encode_to_numpy(text[run.start():end], disallowed_special=())]
+            done = end
+        parts.append(self.encoding.encode_to_numpy(text[done:], allowed_special="all"))
+        return np.concatenate(parts).astype("<u4", copy=False)
 
 
 @lru_cache(maxsize=2)

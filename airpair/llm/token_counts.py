@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 from airpair.sources.tables import table
 
 #: Split pattern of byte-level vocabularies, with white space spelled out.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECE = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
-          rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_PIECE = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE_SPACE}\p{{L}}\p{{N}}]+"
+          rf"|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
 #: A blank next to other white space, where a text can't be cut before each blank.
 _BLANK_RUN = re.compile(r"\s (?:\s|\Z)")
 #: Words whose counts a worker remembers, at most.

@@ -11,8 +11,8 @@ import pytest
 from corpus import frame, odd_texts
 from tokenizers import Tokenizer
 
-from airpair.llm.packing import best_cuts, pack_documents
-from airpair.llm.token_counts import count_tokens
+from airpair.llm.packing import best_cuts, pack_documents, text_ids
+from airpair.llm.token_counts import count_tokens, vocabulary_path
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +57,14 @@ def test_pieces_rebuild_every_document(spark, tokenizer):
     assert pack_documents(docs.limit(0), "doc_id", "text").count() == 0
 
 
+def test_long_runs_of_blanks(tokenizer):
+    ids = text_ids(vocabulary_path(None))
+    for run in (" " * 20_000, "\n \u2003" * 9_000):
+        for text in (run, f"a{run}b", f"{run}.", f"a {run}<|endoftext|>{run}b"):
+            assert ids.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(ids.encode("a" + " " * 2_000_000 + "b")) > 2
+
+
 def test_cuts_cost_least(spark):
     rng = np.random.default_rng(5)
     for _ in range(40):
