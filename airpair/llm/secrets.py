@@ -17,6 +17,8 @@ from airpair.sources.tables import table
 #: Candidate documents whose ids are sent to every task, at most; more are joined by a shuffle.
 MAX_SENT = 500_000
 _MAX_STRINGS = 64
+#: Matches of a text whose places are worked out together.
+STEPS_TOGETHER = 256
 
 
 @dataclass(frozen=True)
@@ -116,7 +118,10 @@ def match_spans(text: Column, rule: Rule, order: int) -> Column:
 
     def placed(found: Column) -> Column:
         steps = F.zip_with(F.split(text, rule.pattern, -1), found, lambda gap, m: F.struct(F.length(gap).alias("gap"), m.alias("m")))
-        start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+        long = lambda part: F.aggregate(part, F.lit(0), lambda n, step: n + step["gap"] + F.coalesce(F.length(step["m"]), F.lit(0)))
+        cut = lambda s: F.transform(F.sequence(F.lit(0), F.floor((F.size(s) - 1) / STEPS_TOGETHER).cast("int")),
+                                    lambda i: F.slice(s, i * STEPS_TOGETHER + 1, F.lit(STEPS_TOGETHER)))
+        begins = lambda parts: F.aggregate(parts, F.array(F.lit(0)), lambda done, part: F.array_append(done, F.element_at(done, -1) + long(part)))
 
         def add(done: Column, step: Column) -> Column:
             at = done["at"] + step["gap"]
@@ -125,7 +130,11 @@ def match_spans(text: Column, rule: Rule, order: int) -> Column:
             return F.struct(F.coalesce(end, at).alias("at"), F.when(size(step["m"]) >= rule.least, F.array_append(done["spans"], span))
                             .otherwise(done["spans"]).alias("spans"))
 
-        return F.aggregate(steps, start, add)["spans"]
+        def spans(part: Column, at: Column) -> Column:
+            return F.aggregate(part, F.struct(at.alias("at"), empty.alias("spans")), add)["spans"]
+
+        # Appending copies an array, so only short ones grow.
+        return let(let(steps, cut), lambda parts: F.flatten(F.zip_with(parts, F.slice(begins(parts), 1, F.size(parts)), spans)))
 
     return let(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)),
                lambda m: F.when(F.exists(m, lambda x: size(x) >= rule.least), placed(m)).otherwise(empty))

@@ -34,6 +34,13 @@ def test_spans_match_a_plain_scan(spark):
     assert find_secrets(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_text_with_many_matches(spark):
+    # Made-up values that look like hashes.
+    text = "\n".join(f"{i:032x}" for i in range(100_000))
+    found = find_secrets(spark.createDataFrame([(text,)], "text string")).first().secrets
+    assert [(s.start, s.end) for s in found] == [(33 * i, 33 * i + 32) for i in range(100_000)]
+
+
 def test_queries_follow_from_the_patterns():
     query = {r.kind: trigram_query(r.pattern) for r in BASE_RULES + MORE_RULES}
     assert query["hex"] == []
