@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airpair.streaming.scratch import run_folder
 
+#: Where the copies lie that this process has written and not released.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
 
@@ -25,12 +28,21 @@ def words(text: Column) -> Column:
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and go on from the written copy.
 
-    The copy outlives lost executors.  It stays there as long as results that
-    read it may be needed; clear the folder when the session is over.
+    The copy outlives lost executors.  It stays there until it is released;
+    what results still read remains, so clear the folder when the session is over.
     """
     path = run_folder(df.sparkSession, "step")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    copy = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[copy] = path
+    return copy
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete copies that :func:`saved` returned and nothing reads any more."""
+    for copy in tables:
+        path = copy.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(copy))
+        path.getFileSystem(copy.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def identified(docs: DataFrame, *columns: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airpair.llm.common import saved
+from airpair.llm.common import release, saved
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -18,11 +18,14 @@ def connected_groups(links: DataFrame) -> DataFrame:
     both = saved(links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct())
     labels = saved(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low")).select(
         "node", F.least("node", "low").alias("group")))
+    held = labels
     while True:
         near = both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("group").alias("low"))
         lower = labels.join(near, labels.node == near.a).select("node", F.least("group", "low").alias("next"), F.col("group").alias("was"))
         of_next = labels.select(F.col("node").alias("next"), F.col("group").alias("beyond"))
         moved = saved(lower.join(of_next, "next").select("node", F.least("next", "beyond").alias("group"), "was"))
-        labels = moved.select("node", "group")
+        release(held)
+        labels, held = moved.select("node", "group"), moved
         if moved.where(F.col("group") != F.col("was")).isEmpty():
+            release(both)
             return labels
