@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
@@ -25,8 +25,6 @@ BLOCK_ROWS = 4096
 MAX_COMMON = 100_000
 #: Ids that are sent to every task, at most; more are joined by a shuffle.
 MAX_SENT = 500_000
-#: Shingles that a task keeps for texts it may compare again, about.
-MAX_HELD = 20_000_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -164,67 +162,48 @@ class SignatureTree:
             waiting += [(p, q) for p in halves(a) for q in halves(b) if p <= q]
 
 
-class _Sets:
-    """Shingle sets of the texts of one part, worked out when they are first needed."""
-
-    def __init__(self, texts: Sequence[str], size: int, percent: int, words: _Words):
-        self.texts, self.size, self.percent, self.words = texts, size, percent, words
-        self.known: dict[int, np.ndarray] = {}
-        self.held = 0
-
-    def _of(self, i: int) -> np.ndarray:
-        found = self.known.get(i)
-        if found is None:
-            if self.held > MAX_HELD:
-                self.known.clear()
-                self.held = 0
-            found = self.known[i] = shingle_set(self.texts[i], self.size, self.words)
-            self.held += len(found)
-        return found
-
-    def similar(self, i: int, j: int) -> bool:
-        x, y = self._of(i), self._of(j)
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        return 100 * both >= self.percent * (len(x) + len(y) - both)
-
-
-def _joining(ids: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, groups: np.ndarray, sets: _Sets) -> Iterator[tuple[int, int]]:
-    """Links that join the groups of one part, one for any two groups that links connect."""
+def _compared(ids: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, groups: np.ndarray | None, percent: int) -> Iterator[list[tuple]]:
+    """Pairs of one block to verify, a few at a time: enough to join it if no groups are known, else all between different groups."""
     order = np.lexsort((ids, sizes))
-    tree, groups, root = SignatureTree(sizes[order], signatures[order], sets.percent), groups[order], {}
-
-    def top(g: int) -> int:
-        while (above := root.get(g, g)) != g:
-            root[g] = root.get(above, above)
-            g = above
-        return g
-
+    ids, tree = ids[order], SignatureTree(sizes[order], signatures[order], percent)
+    if groups is not None:
+        groups = groups[order]
+        for i, j in tree.pairs():
+            apart = groups[i] != groups[j]
+            yield list(zip(ids[i[apart]].tolist(), ids[j[apart]].tolist()))
+        return
+    root = list(range(len(ids)))
+
+    def top(i: int) -> int:
+        while root[i] != i:
+            root[i] = i = root[root[i]]
+        return i
+
+    found = []
     for i, j in tree.pairs():
-        apart = groups[i] != groups[j]
-        for a, b in zip(i[apart].tolist(), j[apart].tolist()):
-            x, y = top(int(groups[a])), top(int(groups[b]))
-            if x != y and sets.similar(order[a], order[b]):
+        for a, b in zip(i.tolist(), j.tolist()):
+            x, y = top(a), top(b)
+            if x != y:
                 root[max(x, y)] = min(x, y)
-                yield int(ids[order[a]]), int(ids[order[b]])
+                found.append((int(ids[a]), int(ids[b])))
+    yield found
 
 
-def _links(blocks: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Compare the rows of each (``block``, ``part``) and return links ``a`` < ``b`` that join their groups.
-
-    Every row brings its text, so that pairs are verified where they are found.
-    """
+def _pairs(blocks: DataFrame, percent: int, grouped: bool) -> DataFrame:
+    """Compare the rows of each (``block``, ``part``) and return the pairs ``a`` < ``b`` to verify."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, out = _Words(), []
         rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
+        out: list[tuple] = []
         for _, block in groupby(rows, lambda r: r[:2]):
-            _, _, ids, sizes, signatures, groups, own = zip(*block)
+            _, _, ids, sizes, signatures, groups = zip(*block)
             if len(ids) > 1:
                 bits = np.frombuffer(b"".join(signatures), np.uint64).reshape(-1, SIGNATURE)
-                out += _joining(np.array(ids), np.array(sizes), bits, np.array(groups), _Sets(own, size, percent, words))
-            if len(out) > 50_000:
-                yield batch(out)
-                out = []
+                for pairs in _compared(np.array(ids), np.array(sizes), bits, np.array(groups) if grouped else None, percent):
+                    out += pairs
+                    if len(out) > 50_000:
+                        yield batch(out)
+                        out = []
         if out:
             yield batch(out)
 
@@ -232,18 +211,35 @@ def _links(blocks: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
         p = np.sort(np.array(pairs, np.int64), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(p[:, 0]), pa.array(p[:, 1])], ["a", "b"])
 
-    dealt = saved(blocks)
-    needed = texts.join(_sent(dealt.select("id").distinct()), "id", "left_semi")
-    rows = dealt.join(needed, "id").repartition("block", "part").sortWithinPartitions("block", "part")
-    links = saved(rows.select("block", "part", "id", "n", "signature", "group", "text").mapInArrow(compared, "a long, b long"))
-    release(dealt)
-    return links
+    rows = blocks.repartition("block", "part").sortWithinPartitions("block", "part")
+    return rows.select("block", "part", "id", "n", "signature", "group").mapInArrow(compared, "a long, b long").distinct()
 
 
 def _sent(small: DataFrame) -> DataFrame:
     return F.broadcast(small) if small.count() <= MAX_SENT else small
 
 
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose shingle sets are similar enough, counted exactly; ``pairs`` is a saved table, released at the end."""
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _Words()
+        for b in batches:
+            good = []
+            for one, other in zip(b.column(2).to_pylist(), b.column(3).to_pylist()):
+                x, y = shingle_set(one, size, words), shingle_set(other, size, words)
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                good.append(100 * both >= percent * (len(x) + len(y) - both))
+            yield b.select([0, 1]).filter(pa.array(good, pa.bool_()))
+
+    ends = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    known = saved(docs.join(_sent(ends), "id").select("id", "text"))  # texts shrink when written, hashes don't
+    of = lambda end: known.select(F.col("id").alias(end), F.col("text").alias(f"of_{end}"))
+    links = saved(pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "of_a", "of_b").mapInArrow(linked, "a long, b long"))
+    release(ends, known, pairs)
+    return links
+
+
 def deal_groups(member: DataFrame) -> DataFrame:
     """Deal the rows of blocks with several groups over parts, so that rows of different groups meet in some part.
 
@@ -297,15 +293,16 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
 
     largest = inside.groupBy("id").agg(F.max(F.struct("size", "block", "head")).alias("b")).select("id", "b.*")
     dealt = largest.select("id", "block", F.when(F.col("id") == F.col("head"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(spread)).alias("parts"))
-    first = dealt.select("id", "block", F.explode("parts").alias("part")).join(signed, "id").withColumn("group", F.col("id"))
+    first = dealt.select("id", "block", F.explode("parts").alias("part")).join(signed, "id").withColumn("group", F.lit(0).cast("long"))
     texts = texts.withColumnRenamed("doc_id", "id")
-    links = _links(first, texts, size, percent)
+    links = _verified(saved(_pairs(first, percent, grouped=False)), texts, size, percent)
 
     groups = connected_groups(links)
     member = inside.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("group", "id"))
     dealt = deal_groups(member)
-    more = _links(dealt.join(signed, "id"), texts, size, percent)
+    rest = saved(_pairs(dealt.join(signed, "id"), percent, grouped=True))
     release(blocks, inside)
+    more = _verified(rest, texts, size, percent)
 
     of_sets = sets.join(connected_groups(links.union(more)).withColumnRenamed("node", "id"), "id", "left").select(
         "set_a", "set_b", F.coalesce("group", "id").alias("component"))
