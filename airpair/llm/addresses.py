@@ -28,7 +28,7 @@ BLOCKED = """casino-royal.test/en/1 www.best-casino.test/win/bonus slots-casino.
 free-bets.test/en/7 www.sports-bets.test/odds/today bets-and-odds.test/win live-betting.test/bets/12 win-big-bets.test/de/4
 cheap-pills.test/en/3 www.pills-online.test/buy/cheap buy-cheap-pills.test/order/9 diet-pills.test/fr/10 cheap-meds.test/pills/sale
 payday-loans.test/apply/now www.fast-loans.test/cash/1 quick-cash-loans.test/en/5 cheap-loans.test/no-credit-check
-replica-watches.test/cheap/sale www.replica-bags.test/buy/1 cheap-replica.test/en/2 free-xxx.test/cam/1 www.xxx-cams.test/live hot-xxx.test/en/6
+replica-watches.test/cheap/sale www.replica-bags.test/buy/1 cheap-replica.test/en/2 adult-xxx.test/cam/1 www.adult-cams.test/live hot-xxx.test/en/6 adult-videos.test/de/2
 adclick.test/track/pixel www.click-tracker.test/ad/redirect ads.popup-win.test/click/1 win-free-phone.test/claim/prize free-prize.test/win/now""".split()
 WANTED = """www.city-news.test/en/2024/council-meets news.harbour.test/de/1204 blog.gardening.test/fr/roses www.library.test/catalogue/512
 university.test/physics/lectures/3 docs.database.test/en/manual/indexes weather.coast.test/forecast/today museum.test/es/exhibitions
