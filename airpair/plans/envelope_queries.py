@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airpair.operators import envelopes, payload_fields
-from airpair.plans.common import VALID_READINGS_SQL, messages, readings, sql_hour, sql_window
+from airpair.operators import envelopes, fates, payload_fields
+from airpair.plans.common import VALID_READINGS_SQL, materialized, messages, readings, sql_hour, sql_window
 
 # Own fields of every JSON object with the type of their last value; NaN and infinity, which DuckDB can't read, become 0.
 PAYLOAD_FIELD_PROFILE_SQL = r"""WITH once AS (
@@ -112,3 +112,9 @@ def split_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 def payload_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fields and value types that each topic's payloads carry, and since when."""
     return payload_fields.payload_field_profile(messages(spark, base_dir))
+
+
+def message_fates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every message, whether the streaming job writes it or where it is lost."""
+    landed = messages(spark, base_dir)
+    return fates.message_fates(materialized(fates.judged_messages(landed)), landed)

@@ -18,6 +18,7 @@ def reference_sql() -> dict[str, str]:
     from airpair.plans import tradeoff_queries as o
 
     return {
+        "site_hourly_report": s.SITE_HOURLY_REPORT_SQL,
         "reading_fact_table": s.READING_FACT_TABLE_SQL,
         "window_revisions": t.WINDOW_REVISIONS_SQL,
         "feed_file_backfill": f.FEED_FILE_BACKFILL_SQL,

@@ -59,6 +59,26 @@ SELECT topic, sensor_id, {sql_window(60)} AS window_start, {sql_half_up_mean('su
        {sql_half_up_mean('sum(m2k)', 'count(*)')} AS measure_2, count(*) AS readings
 FROM readings WHERE sensor_id IS NOT NULL GROUP BY ALL"""
 
+# Clean readings per site and hour; every site is listed for each hour with readings.
+SITE_HOURLY_REPORT_SQL = f"""WITH clean AS (
+    SELECT site_code, make_timestamp(CAST(floor(epoch(event_time) / 3600) * 3600000000 AS BIGINT)) AS hour_start, topic,
+           round(measure_1 * 1000)::HUGEINT AS a, round(measure_2 * 1000)::HUGEINT AS b, floor(epoch(event_time) / 60) AS minute
+    FROM ({READING_FACT_TABLE_SQL}) WHERE NOT in_fault AND site_code IS NOT NULL),
+sums AS (
+    SELECT site_code, hour_start, sum(a) FILTER (topic = 'weather-sensors') AS t, sum(b) FILTER (topic = 'weather-sensors') AS h,
+           count(*) FILTER (topic = 'weather-sensors') AS w, sum(a) FILTER (topic = 'particulate-matter') AS p25,
+           sum(b) FILTER (topic = 'particulate-matter') AS p10, count(*) FILTER (topic = 'particulate-matter') AS p,
+           count(DISTINCT minute) FILTER (topic = 'weather-sensors') AS wm, count(DISTINCT minute) FILTER (topic = 'particulate-matter') AS pm
+    FROM clean GROUP BY ALL),
+means AS (
+    SELECT site_code, hour_start, CASE WHEN w > 0 THEN {sql_half_up_mean('t', 'w')} END AS avg_temperature,
+           CASE WHEN w > 0 THEN {sql_half_up_mean('h', 'w')} END AS avg_humidity, CASE WHEN p > 0 THEN {sql_half_up_mean('p25', 'p')} END AS avg_pm2_5,
+           CASE WHEN p > 0 THEN {sql_half_up_mean('p10', 'p')} END AS avg_pm10, wm, pm FROM sums)
+SELECT s.site_code, h.hour_start, avg_temperature, avg_humidity, avg_pm2_5, avg_pm10,
+       CASE WHEN avg_pm2_5 <= 12 THEN 'good' WHEN avg_pm2_5 <= 35.4 THEN 'moderate' WHEN avg_pm2_5 <= 55.4 THEN 'unhealthy_sensitive'
+            WHEN avg_pm2_5 IS NOT NULL THEN 'unhealthy' END AS air_quality_level, coalesce(wm, 0) AS weather_minutes, coalesce(pm, 0) AS pm_minutes
+FROM (SELECT DISTINCT site_code FROM sensors) s CROSS JOIN (SELECT DISTINCT hour_start FROM clean) h LEFT JOIN means m USING (site_code, hour_start)"""
+
 _SITES = """sites AS (
     SELECT lower(trim(sensor_id)) AS id, arg_max(site_code, installed_at) AS site_code FROM sensors GROUP BY 1
 )"""
@@ -144,6 +164,13 @@ def reading_fact_table(spark: SparkSession, base_dir: str, path: str | None = No
     return replace_partitions(facts, path or run_folder(spark, "readings"), "event_date")
 
 
+def site_hourly_report(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The report of clean readings per site and hour at ``path``; dates that are reported again are replaced."""
+    report = readings_table.site_hours(reading_fact_table(spark, base_dir), sensors(spark, base_dir))
+    dated = report.withColumn("report_date", F.to_date("hour_start"))
+    return replace_partitions(dated, path or run_folder(spark, "site_hours"), "report_date").drop("report_date")
+
+
 def registry_current(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """The registry table at ``path`` after merging the landed registrations: one current row per normalized sensor id."""
     current = ops.registry_current(sensors(spark, base_dir)).withColumn("bucket", F.pmod(F.crc32("sensor_id"), F.lit(8)).cast("int"))

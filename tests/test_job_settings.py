@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
 
@@ -18,7 +18,7 @@ from airpair.operators.windows import align_windows
 from airpair.streaming import revisions
 from airpair.streaming.replay import Replay
 
-from bruteforce import half_up
+from bruteforce import classify, half_up, window_start
 from envelopes import BASE, envelopes, pm, weather
 
 W, P = "weather-sensors", "particulate-matter"
@@ -172,3 +172,27 @@ def test_published_files_can_be_streamed(spark, scratch):
     assert spark.read.parquet(f"{scratch}/in").select("partition", "offset").distinct().count() == 2
     start_etl(envelope_file_stream(spark, f"{scratch}/in", 10), f"{scratch}/out", f"{scratch}/ck", available_now=True, batch_column=None).awaitTermination()
     assert [(r.avg_temperature, r.avg_pm2_5) for r in read_output(spark, f"{scratch}/out").collect()] == [(10.0, 4.0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_every_message_has_its_fate(spark, data_dir, folder):
+    from airpair.plans.envelope_queries import message_fates
+    from airpair.sources.tables import sensor_messages
+
+    rows, sides = [], defaultdict(set)
+    for m in sensor_messages(spark, f"{data_dir}/{folder}").collect():
+        place = (m.topic, m.partition, m.offset, m.batch_id)
+        reason, reading = classify(m.topic, None if m.value is None else bytes(m.value)) if m.topic in (W, P) else ("other", None)
+        window = window_start(reading["event_time"], 10) if reading else None
+        rows.append((*place, reason, window))
+        if window:
+            sides[window].add(m.topic)
+            sides[m.batch_id, window].add(m.topic)
+
+    def fate(batch, reason, window):
+        if reason:
+            return "other_topic" if reason == "other" else "rejected"
+        return "written" if len(sides[batch, window]) == 2 else "split" if len(sides[window]) == 2 else "unmatched"
+
+    expected = Counter((t, p, o, b, fate(b, r, w), None if r == "other" else r, w) for t, p, o, b, r, w in rows)
+    assert Counter(map(tuple, message_fates(spark, f"{data_dir}/{folder}").collect())) == expected
