@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
@@ -15,8 +16,10 @@ from airpair.llm.common import release, saved
 from airpair.llm.groups import connected_groups
 from airpair.sources.tables import table
 
-#: 64-bit numbers in a signature.
+#: 64-bit numbers in the signature of a short text.
 SIGNATURE = 32
+#: Long texts have signatures up to so many times as long; must be a power of two.
+WIDEST = 16
 #: Documents in a leaf of a signature tree.
 LEAF = 16
 #: Documents of one block that are compared in one task, about.
@@ -25,6 +28,10 @@ BLOCK_ROWS = 4096
 MAX_COMMON = 100_000
 #: Ids that are sent to every task, at most; more are joined by a shuffle.
 MAX_SENT = 500_000
+#: Estimated similarities in percent from which pairs are tried first, one after the other.
+LIKELY = (95, 90, 85)
+#: Texts whose shingles a task remembers while it verifies pairs.
+REMEMBERED = 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -56,12 +63,21 @@ def shingle_set(text: str | None, size: int, words: _Words) -> np.ndarray:
     return np.unique(h)
 
 
-def _signatures(sets: np.ndarray) -> np.ndarray:
-    bits = np.zeros(64 * SIGNATURE, bool)
-    bits[(sets >> np.uint64(20)) % np.uint64(64 * SIGNATURE)] = True
+def _signature(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of the shingles with two bits for each or more, up to the longest one."""
+    wide = SIGNATURE
+    while wide < SIGNATURE * WIDEST and 32 * wide < len(shingles):
+        wide *= 2
+    bits = np.zeros(64 * wide, bool)
+    bits[(shingles >> np.uint64(20)) % np.uint64(64 * wide)] = True
     return np.packbits(bits)
 
 
+def _folded(signature: np.ndarray, wide: int) -> np.ndarray:
+    """The signature that the same shingles have at a smaller length."""
+    return np.bitwise_or.reduce(signature.reshape(-1, wide))
+
+
 def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """The shingles that most documents share, rarest first, from counts over all documents.
 
@@ -102,7 +118,7 @@ def profiles(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> Da
                     order = np.where(known[at] == s, rank[at], 0)
                 first = s[np.argsort(order, kind="stable")][:len(s) - (percent * len(s) + 99) // 100 + 1] if len(s) else s
                 name = xxhash.xxh3_128_digest(s.tobytes())
-                rows.append((len(s), *np.frombuffer(name, np.int64).tolist(), _signatures(s).tobytes(), first.view(np.int64)))
+                rows.append((len(s), *np.frombuffer(name, np.int64).tolist(), _signature(s).tobytes(), first.view(np.int64)))
             columns = list(zip(*rows))
             yield pa.RecordBatch.from_arrays(
                 [b.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary()), pa.array(columns[4], pa.list_(pa.int64()))],
@@ -162,53 +178,71 @@ class SignatureTree:
             waiting += [(p, q) for p in halves(a) for q in halves(b) if p <= q]
 
 
-def _compared(ids: np.ndarray, sizes: np.ndarray, signatures: np.ndarray, groups: np.ndarray | None, percent: int) -> Iterator[list[tuple]]:
-    """Pairs of one block to verify, a few at a time: enough to join it if no groups are known, else all between different groups."""
+def _may_link(one: np.ndarray, other: np.ndarray, n_one: int, n_other: int, percent: int) -> bool:
+    """Whether the whole signatures of two long texts leave room for enough common shingles."""
+    wide = min(len(one), len(other))
+    one, other = _folded(one, wide), _folded(other, wide)
+    bits = lambda x: int(np.bitwise_count(x).sum(dtype=np.int64))
+    most = bits(one & other) + min(n_one - bits(one), n_other - bits(other))
+    return (100 + percent) * most >= percent * (n_one + n_other)
+
+
+def _likely(tree: SignatureTree, i: np.ndarray, j: np.ndarray, least: int) -> np.ndarray:
+    """Whether the similarity that the common bits suggest is ``least`` percent or more."""
+    m = 64 * SIGNATURE
+    union = -m * np.log1p(-np.minimum(np.bitwise_count(tree.bits[i] | tree.bits[j]).sum(1, dtype=np.int64), m - 1) / m)
+    return 100 * (tree.sizes[i] + tree.sizes[j] - union) >= least * union
+
+
+def _compared(ids: np.ndarray, sizes: np.ndarray, signatures: list[bytes], groups: np.ndarray, percent: int, every: bool) -> Iterator[np.ndarray]:
+    """Pairs of one block to verify, a few at a time: all between different groups, or only likely ones that join these.
+
+    In the latter case the likeliest pairs come first, since few of them fail.
+    """
     order = np.lexsort((ids, sizes))
-    ids, tree = ids[order], SignatureTree(sizes[order], signatures[order], percent)
-    if groups is not None:
-        groups = groups[order]
+    ids, groups = ids[order], np.unique(groups[order], return_inverse=True)[1]
+    whole = [np.frombuffer(signatures[k], np.uint64) for k in order]
+    tree = SignatureTree(sizes[order], np.stack([_folded(x, SIGNATURE) for x in whole]), percent)
+    for least in [0] if every else LIKELY:
         for i, j in tree.pairs():
-            apart = groups[i] != groups[j]
-            yield list(zip(ids[i[apart]].tolist(), ids[j[apart]].tolist()))
-        return
-    root = list(range(len(ids)))
-
-    def top(i: int) -> int:
-        while root[i] != i:
-            root[i] = i = root[root[i]]
-        return i
-
-    found = []
-    for i, j in tree.pairs():
-        for a, b in zip(i.tolist(), j.tolist()):
-            x, y = top(a), top(b)
-            if x != y:
-                root[max(x, y)] = min(x, y)
-                found.append((int(ids[a]), int(ids[b])))
-    yield found
-
-
-def _pairs(blocks: DataFrame, percent: int, grouped: bool) -> DataFrame:
+            keep = groups[i] != groups[j]
+            i, j = i[keep], j[keep]
+            if least and len(i):
+                keep = _likely(tree, i, j, least)
+                i, j = i[keep], j[keep]
+            keep = []
+            for k, (x, y) in enumerate(zip(i.tolist(), j.tolist())):
+                if groups[x] == groups[y]:
+                    continue
+                if min(len(whole[x]), len(whole[y])) > SIGNATURE and not _may_link(whole[x], whole[y], tree.sizes[x], tree.sizes[y], percent):
+                    continue
+                keep.append(k)
+                if not every:
+                    groups[groups == groups[y]] = groups[x]
+            if keep:
+                yield np.stack([ids[i[keep]], ids[j[keep]]], axis=1)
+
+
+def _pairs(blocks: DataFrame, percent: int, every: bool) -> DataFrame:
     """Compare the rows of each (``block``, ``part``) and return the pairs ``a`` < ``b`` to verify."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
-        out: list[tuple] = []
+        out, n = [], 0
         for _, block in groupby(rows, lambda r: r[:2]):
             _, _, ids, sizes, signatures, groups = zip(*block)
-            if len(ids) > 1:
-                bits = np.frombuffer(b"".join(signatures), np.uint64).reshape(-1, SIGNATURE)
-                for pairs in _compared(np.array(ids), np.array(sizes), bits, np.array(groups) if grouped else None, percent):
-                    out += pairs
-                    if len(out) > 50_000:
+            if len(set(groups)) > 1:
+                for pairs in _compared(np.array(ids), np.array(sizes), signatures, np.array(groups), percent, every):
+                    out.append(pairs)
+                    n += len(pairs)
+                    if n > 200_000:
                         yield batch(out)
-                        out = []
+                        out, n = [], 0
         if out:
             yield batch(out)
 
-    def batch(pairs: list[tuple]) -> pa.RecordBatch:
-        p = np.sort(np.array(pairs, np.int64), axis=1)
+    def batch(pairs: list[np.ndarray]) -> pa.RecordBatch:
+        p = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(p[:, 0]), pa.array(p[:, 1])], ["a", "b"])
 
     rows = blocks.repartition("block", "part").sortWithinPartitions("block", "part")
@@ -224,10 +258,11 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words()
+        known = lru_cache(REMEMBERED)(lambda text: shingle_set(text, size, words))
         for b in batches:
             good = []
             for one, other in zip(b.column(2).to_pylist(), b.column(3).to_pylist()):
-                x, y = shingle_set(one, size, words), shingle_set(other, size, words)
+                x, y = known(one), known(other)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
             yield b.select([0, 1]).filter(pa.array(good, pa.bool_()))
@@ -273,9 +308,9 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
 
     Equal sets count as one.  Sets that share a looked-up shingle form a block.
     First each set is compared in its largest block, which joins most copies
-    into groups; then all blocks are gone through again for pairs between
-    different groups only, so a large group of copies is not compared pair by
-    pair.  A large block is dealt over several parts of bounded size.
+    into groups.  Then all blocks are gone through twice for pairs between
+    different groups only: for the likeliest pairs that would join them, and for
+    all pairs that are left.  So a large group of copies is not verified pair by pair.  A large block is dealt over several parts of bounded size.
     """
     texts = docs.select(F.col("row").alias("doc_id"), "text")
     known = saved(profiles(texts, size, percent, common_shingles(texts, size)))
@@ -293,22 +328,24 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
 
     largest = inside.groupBy("id").agg(F.max(F.struct("size", "block", "head")).alias("b")).select("id", "b.*")
     dealt = largest.select("id", "block", F.when(F.col("id") == F.col("head"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(spread)).alias("parts"))
-    first = dealt.select("id", "block", F.explode("parts").alias("part")).join(signed, "id").withColumn("group", F.lit(0).cast("long"))
+    first = dealt.select("id", "block", F.explode("parts").alias("part")).join(signed, "id").withColumn("group", F.col("id"))
     texts = texts.withColumnRenamed("doc_id", "id")
-    links = _verified(saved(_pairs(first, percent, grouped=False)), texts, size, percent)
-
-    groups = connected_groups(links)
-    member = inside.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("group", "id"))
-    dealt = deal_groups(member)
-    rest = saved(_pairs(dealt.join(signed, "id"), percent, grouped=True))
+    links = _verified(saved(_pairs(first, percent, every=False)), texts, size, percent)
+
+    for every in (False, True):
+        groups = connected_groups(links)
+        member = inside.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("group", F.coalesce("group", "id"))
+        found = saved(_pairs(deal_groups(member).join(signed, "id"), percent, every))
+        more = _verified(found, texts, size, percent)
+        links, old = saved(links.union(more)), links
+        release(old, more)
     release(blocks, inside)
-    more = _verified(rest, texts, size, percent)
 
-    of_sets = sets.join(connected_groups(links.union(more)).withColumnRenamed("node", "id"), "id", "left").select(
+    of_sets = sets.join(connected_groups(links).withColumnRenamed("node", "id"), "id", "left").select(
         "set_a", "set_b", F.coalesce("group", "id").alias("component"))
     found = saved(known.join(of_sets, ["set_a", "set_b"], "left").select(
         F.col("doc_id").alias("row"), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component")))
-    release(known, sets, links, more)
+    release(known, sets, links)
     return found
 
 
