@@ -46,7 +46,7 @@ def release(*tables: DataFrame) -> None:
 
 
 def identified(docs: DataFrame, *columns: str) -> DataFrame:
-    """Add ``id_a``, ``id_b``: 128 bits that only rows equal in ``columns`` share; nulls count as values."""
+    """Add ``_id_a``, ``_id_b``: 128 bits that only rows equal in ``columns`` share; nulls count as values."""
     cols = [F.col(c) for c in columns]
     nulls = [F.col(c).isNull() for c in columns]
-    return docs.withColumns({"id_a": F.xxhash64(*cols, *nulls), "id_b": F.xxhash64(F.lit(1), *cols, *nulls)})
+    return docs.withColumns({"_id_a": F.xxhash64(*cols, *nulls), "_id_b": F.xxhash64(F.lit(1), *cols, *nulls)})

@@ -111,7 +111,7 @@ def trace(letters: str, behind: tuple[int, ...], state: int) -> list[str]:
     return found
 
 
-ORDER = ("turn", "id_a", "id_b")
+ORDER = ("turn", "_id_a", "_id_b")
 
 
 def _lettered(turns: DataFrame) -> DataFrame:
@@ -122,8 +122,8 @@ def _lettered(turns: DataFrame) -> DataFrame:
     whole = F.endswith(ending, F.lit(".")) | F.endswith(ending, F.lit("!")) | F.endswith(ending, F.lit("?"))
     fault = F.when(ending == "", FAULTS.index("blank")).when(whole, FAULTS.index("none")).otherwise(FAULTS.index("truncated"))
     same = turns.groupBy("conv", *ORDER, initial.alias("initial"), fault.alias("fault")).agg(F.count("*").alias("copies"))
-    seen = same.groupBy("id_a", "id_b").agg(F.min(F.struct("turn")).alias("first"), F.count("*").alias("times"))
-    found = same.join(seen.where("times > 1").drop("times"), ["id_a", "id_b"], "left")
+    seen = same.groupBy("_id_a", "_id_b").agg(F.min(F.struct("turn")).alias("first"), F.count("*").alias("times"))
+    found = same.join(seen.where("times > 1").drop("times"), ["_id_a", "_id_b"], "left")
     letter = lambda code: F.char(97 + 4 * F.col("initial") + code)
     copied = F.when(F.col("fault") == FAULTS.index("blank"), F.col("fault")).otherwise(FAULTS.index("duplicate"))
     again = F.col("first").isNotNull() & ~F.col("turn").eqNullSafe(F.col("first.turn"))
@@ -161,7 +161,7 @@ def _chunks(lettered: DataFrame, chunk_turns: int) -> DataFrame:
 def _solved(chunks: DataFrame) -> DataFrame:
     """Add ``behind``, the cost vector behind every chunk, right up to a constant."""
     around = Window.partitionBy("conv").orderBy(*ORDER)
-    last = F.lead("id_a").over(around).isNull()
+    last = F.lead("_id_a").over(around).isNull()
     vector = lambda costs: F.array(*map(F.lit, costs)).cast("array<int>")
     chunks = chunks.withColumn("behind", F.when(last, vector(ENDING)).otherwise(vector([0] * 4)))
     chunks = chunks.withColumns({"guess": F.lit(None).cast("array<int>"), "front": F.lit(None).cast("array<int>")})

@@ -36,7 +36,7 @@ _UNITS = frozenset(
 _MARKS = ".,;:!?()[]{}\"'*%$&#|<>"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-WINDOWS = "id_a long, id_b long, place int, template long, slot long"
+WINDOWS = "_id_a long, _id_b long, place int, template long, slot long"
 
 
 class _Words(dict):
@@ -118,7 +118,7 @@ class _Words(dict):
 
 
 def template_windows(texts: DataFrame, text: str, find: Callable[[_Words, list[str]], tuple] = _Words.templates) -> DataFrame:
-    """The template windows of every text, with the columns ``id_a`` and ``id_b`` of ``texts``.
+    """The template windows of every text, with the columns ``_id_a`` and ``_id_b`` of ``texts``.
 
     Numbers, units and names inside a sentence become typed placeholders.
     ``slot`` is a hash of the word behind a placeholder at the window's start, else 0.
@@ -135,9 +135,9 @@ def template_windows(texts: DataFrame, text: str, find: Callable[[_Words, list[s
                 of, place, template, slot = find(words, [t or "" for t in part.column(2).to_pylist()])
                 ids = [part.column(i).to_numpy()[of] for i in (0, 1)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*ids, place.astype(np.int32), template, slot)],
-                                                 ["id_a", "id_b", "place", "template", "slot"])
+                                                 ["_id_a", "_id_b", "place", "template", "slot"])
 
-    return texts.select("id_a", "id_b", text).mapInArrow(windows, WINDOWS)
+    return texts.select("_id_a", "_id_b", text).mapInArrow(windows, WINDOWS)
 
 
 def holds_occurrence(hits: np.ndarray, windows: int) -> bool:
@@ -182,13 +182,13 @@ def _with_occurrence(pairs: DataFrame) -> DataFrame:
             for windows, hits in zip(b.column("windows").to_pylist(), b.column("hits")):
                 fields = hits.values.flatten()
                 good.append(holds_occurrence(np.stack([f.to_numpy().astype(np.int64) for f in fields], axis=1), windows))
-            yield b.select(["id_a", "id_b", "item_a", "item_b"]).filter(pa.array(good, pa.bool_()))
+            yield b.select(["_id_a", "_id_b", "item_a", "item_b"]).filter(pa.array(good, pa.bool_()))
 
-    return pairs.mapInArrow(kept, "id_a long, id_b long, item_a long, item_b long")
+    return pairs.mapInArrow(kept, "_id_a long, _id_b long, item_a long, item_b long")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Pairs of a document (``id_a``, ``id_b`` of :func:`identified` over its text) and an ``item_id`` that it holds.
+    """Pairs of a document (``_id_a``, ``_id_b`` of :func:`identified` over its text) and an ``item_id`` that it holds.
 
     ``share`` is the part of the item's windows found.  Slots have to be filled
     consistently: a value of the item stands for one value in the document, or
@@ -197,14 +197,14 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     for several windows are met as a whole.
     """
     known = identified(items.where("text is not null and item_id is not null"), "text")
-    texts = known.select("id_a", "id_b", "text").distinct()
+    texts = known.select("_id_a", "_id_b", "text").distinct()
     of_items = saved(template_windows(texts, "text"))
     # one window is lost where the text before it changes how its first word reads, so such items are looked for as a whole
-    several = of_items.groupBy("id_a", "id_b").count().where("count > 1").select("id_a", "id_b")
-    wholes = saved(template_windows(texts.join(several, ["id_a", "id_b"], "left_anti"), "text", _Words.wholes))
+    several = of_items.groupBy("_id_a", "_id_b").count().where("count > 1").select("_id_a", "_id_b")
+    wholes = saved(template_windows(texts.join(several, ["_id_a", "_id_b"], "left_anti"), "text", _Words.wholes))
     sizes = [r.place for r in wholes.select("place").distinct().collect()]
-    of_items = of_items.join(several, ["id_a", "id_b"], "left_semi").union(wholes.withColumn("place", F.lit(0)))
-    sought = of_items.select("template", F.col("id_a").alias("item_a"), F.col("id_b").alias("item_b"),
+    of_items = of_items.join(several, ["_id_a", "_id_b"], "left_semi").union(wholes.withColumn("place", F.lit(0)))
+    sought = of_items.select("template", F.col("_id_a").alias("item_a"), F.col("_id_b").alias("item_b"),
                              F.col("place").alias("item_place"), F.col("slot").alias("item_slot"))
     windows = template_windows(docs, "text")
     if sizes:
@@ -212,14 +212,14 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         hashes = np.array(sorted({r.template for r in wholes.select("template").collect()}), np.int64) if few else None
         windows = windows.union(template_windows(docs, "text", lambda words, read: words.runs(read, sizes, hashes)))
     hits = saved(windows.join(F.broadcast(sought) if sought.count() <= MAX_SENT else sought, "template"))
-    pair = ["id_a", "id_b", "item_a", "item_b"]
+    pair = ["_id_a", "_id_b", "item_a", "item_b"]
     per_value = hits.groupBy(*pair, "item_slot").agg(
         F.collect_set("item_place").alias("places"), F.min("slot").alias("low"), F.max("slot").alias("high"))
     met = per_value.groupBy(*pair).agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
         F.sum((F.col("item_slot") != 0).cast("int")).alias("values"),
         F.sum(((F.col("item_slot") != 0) & (F.col("low") != F.col("high"))).cast("int")).alias("mixed"))
-    sizes = of_items.groupBy(F.col("id_a").alias("item_a"), F.col("id_b").alias("item_b")).agg(F.count("*").alias("windows"))
+    sizes = of_items.groupBy(F.col("_id_a").alias("item_a"), F.col("_id_b").alias("item_b")).agg(F.count("*").alias("windows"))
     held = saved(met.join(sizes, ["item_a", "item_b"]).withColumn("share", F.col("found") / F.col("windows")).where(F.col("share") >= LEAST_SHARE))
     clear = F.col("mixed") <= MOST_MIXED * F.col("values")
     # several copies, or a template that the item repeats, mix values that each occurrence keeps apart
@@ -227,19 +227,19 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.collect_list(F.struct("item_place", "place", "item_slot", "slot")).alias("hits"))
     leaks = held.where(clear).select(*pair, "share").union(
         held.join(_with_occurrence(unclear), pair, "left_semi").select(*pair, "share"))
-    named = known.select("item_id", F.col("id_a").alias("item_a"), F.col("id_b").alias("item_b"))
-    return leaks.join(named, ["item_a", "item_b"]).select("id_a", "id_b", "item_id", "share")
+    named = known.select("item_id", F.col("_id_a").alias("item_a"), F.col("_id_b").alias("item_b"))
+    return leaks.join(named, ["item_a", "item_b"]).select("_id_a", "_id_b", "item_id", "share")
 
 
 def leaked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the share of it found."""
     docs = identified(table(spark, base_dir, "documents").select("doc_id", "text"), "doc_id", "text")
     leaks = find_leaks(docs, table(spark, base_dir, "benchmark"))
-    return leaks.join(docs.select("id_a", "id_b", "doc_id"), ["id_a", "id_b"]).select("doc_id", "item_id", "share")
+    return leaks.join(docs.select("_id_a", "_id_b", "doc_id"), ["_id_a", "_id_b"]).select("doc_id", "item_id", "share")
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
     known = identified(docs, "text")
-    leaks = find_leaks(known, items).select("id_a", "id_b").distinct()
-    return known.join(leaks, ["id_a", "id_b"], "left_anti").select(docs.columns)
+    leaks = find_leaks(known, items).select("_id_a", "_id_b").distinct()
+    return known.join(leaks, ["_id_a", "_id_b"], "left_anti").select(docs.columns)

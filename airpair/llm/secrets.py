@@ -91,24 +91,24 @@ def trigram_query(pattern: str) -> list[Clause]:
 
 
 def trigram_postings(docs: DataFrame, text: str, trigrams: Sequence[str]) -> DataFrame:
-    """The inverted index: a row (``trigram``, ``id_a``, ``id_b``) for each document that holds the trigram in any case."""
+    """The inverted index: a row (``trigram``, ``_id_a``, ``_id_b``) for each document that holds the trigram in any case."""
     lower = F.lower(F.col(text))
     held = let(lower, lambda x: F.array_compact(F.array(*(F.when(F.contains(x, F.lit(t)), F.lit(t)) for t in trigrams))))
-    return docs.select("id_a", "id_b", F.explode(held).alias("trigram"))
+    return docs.select("_id_a", "_id_b", F.explode(held).alias("trigram"))
 
 
 def candidates(docs: DataFrame, text: str, queries: dict[str, list[Clause]]) -> DataFrame:
-    """Documents that meet each rule's query: ``id_a``, ``id_b`` and the ``kinds`` to verify."""
+    """Documents that meet each rule's query: ``_id_a``, ``_id_b`` and the ``_kinds`` to verify."""
     terms = [(kind, c, o, len(option), t) for kind, clauses in queries.items() for c, clause in enumerate(clauses)
              for o, option in enumerate(sorted(clause, key=sorted)) for t in sorted(option)]
     wanted = docs.sparkSession.createDataFrame(terms, "kind string, clause int, option int, needed int, trigram string")
     clauses = docs.sparkSession.createDataFrame([(k, len(c)) for k, c in queries.items()], "kind string, clauses int")
     postings = trigram_postings(docs, text, sorted({t[-1] for t in terms}))
-    met = (postings.join(F.broadcast(wanted), "trigram").groupBy("id_a", "id_b", "kind", "clause", "option", "needed")
+    met = (postings.join(F.broadcast(wanted), "trigram").groupBy("_id_a", "_id_b", "kind", "clause", "option", "needed")
            .agg(F.countDistinct("trigram").alias("n")).where("n = needed"))
-    whole = (met.groupBy("id_a", "id_b", "kind").agg(F.countDistinct("clause").alias("n"))
+    whole = (met.groupBy("_id_a", "_id_b", "kind").agg(F.countDistinct("clause").alias("n"))
              .join(F.broadcast(clauses), "kind").where("n = clauses"))
-    return whole.groupBy("id_a", "id_b").agg(F.collect_set("kind").alias("kinds"))
+    return whole.groupBy("_id_a", "_id_b").agg(F.collect_set("kind").alias("_kinds"))
 
 
 def match_spans(text: Column, rule: Rule, order: int) -> Column:
@@ -150,11 +150,11 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = BA
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     found = saved(candidates(known, text, queries)) if queries else None
     if found is not None:
-        known = known.join(F.broadcast(found) if found.count() <= MAX_SENT else found, ["id_a", "id_b"], "left")
+        known = known.join(F.broadcast(found) if found.count() <= MAX_SENT else found, ["_id_a", "_id_b"], "left")
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
-    spans = [F.when(F.array_contains("kinds", r.kind), match_spans(F.col(text), r, i)).otherwise(none) if r.kind in queries
+    spans = [F.when(F.array_contains("_kinds", r.kind), match_spans(F.col(text), r, i)).otherwise(none) if r.kind in queries
              else match_spans(F.col(text), r, i) for i, r in enumerate(rules)]
-    return known.withColumn("secrets", F.sort_array(F.concat(*spans))).drop("id_a", "id_b", "kinds")
+    return known.withColumn("secrets", F.sort_array(F.concat(*spans))).drop("_id_a", "_id_b", "_kinds")
 
 
 def span_list(spans: Column) -> Column:

@@ -42,7 +42,7 @@ def test_each_occurrence_is_judged_by_itself(spark):
     texts = [f"{other} {fill('Anna', 12, 30, 500)} {other} {fill('Robert', 7, 1250, 80)}", f"{other} {repeats} {other}",
              f"{longer} {other} {longer.replace('Robert', 'Maria').replace('7', '9')}", f"{mixed} {other} {mixed}"]
     docs = identified(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "text")
-    leaks = find_leaks(docs, items).join(docs, ["id_a", "id_b"]).select("doc_id", "item_id").collect()
+    leaks = find_leaks(docs, items).join(docs, ["_id_a", "_id_b"]).select("doc_id", "item_id").collect()
     assert sorted(map(tuple, leaks)) == [(0, 1), (1, 2), (2, 1)]
 
 
@@ -53,7 +53,7 @@ def test_short_and_number_heavy_items_are_found(spark):
     found = [f"{sentence(rng, 20)[:-1]} {t} {sentence(rng, 20)}" for t in texts]
     clean = ["What is 12 + 30 - 7 * 4 + 18 / 3 - 6 ?", "Who wrote Faust?", "the capital of France", "What is", ""]
     docs = identified(spark.createDataFrame(list(enumerate(found + texts + clean)), "doc_id long, text string"), "text")
-    leaks = find_leaks(docs, items).join(docs, ["id_a", "id_b"]).select("doc_id", "item_id", "share").collect()
+    leaks = find_leaks(docs, items).join(docs, ["_id_a", "_id_b"]).select("doc_id", "item_id", "share").collect()
     assert sorted(map(tuple, leaks)) == [(i, i % 3, 1.0) for i in range(6)]
 
 
@@ -63,6 +63,6 @@ def test_large_benchmarks_join_by_shuffle(spark, monkeypatch):
     rng = random.Random(5)
     items = spark.createDataFrame([(i, sentence(rng, 20)) for i in range(30)], "item_id long, text string")
     docs = identified(items.selectExpr("item_id as doc_id", "concat('before it ', text) as text"), "text")
-    sent = {(r.id_a, r.item_id) for r in find_leaks(docs, items).collect()}
+    sent = {(r._id_a, r.item_id) for r in find_leaks(docs, items).collect()}
     monkeypatch.setattr(decontaminate, "MAX_SENT", 0)
-    assert {(r.id_a, r.item_id) for r in find_leaks(docs, items).collect()} == sent and len(sent) == 30
+    assert {(r._id_a, r.item_id) for r in find_leaks(docs, items).collect()} == sent and len(sent) == 30
