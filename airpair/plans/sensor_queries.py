@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airpair.config import PM_TOPIC
-from airpair.operators import readings_table
+from airpair.operators import inspections, readings_table
 from airpair.operators import sensors as ops
 from airpair.operators.windows import correlation_by
 from airpair.plans.common import (
@@ -217,6 +217,16 @@ def spike_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.spike_scores(sensor_readings(spark, base_dir))
 
 
+def unreported_faults(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stuck, silent or spiking periods that the maintenance log doesn't cover, for a technician to check."""
+    read = sensor_readings(spark, base_dir)
+    sign = lambda df, start, end, name: df.select("topic", "sensor_id", F.col(start).alias("start"), F.col(end).alias("end"), F.lit(name).alias("sign"))
+    signs = (sign(ops.stuck_runs(read), "run_start", "run_end", "stuck")
+             .union(sign(ops.sensor_silence_gaps(read), "gap_start", "gap_end", "silent"))
+             .union(sign(ops.spike_scores(read), "event_time", "event_time", "spiking")))
+    return inspections.unreported_faults(signs, faults(spark, base_dir), sensors(spark, base_dir))
+
+
 def sensor_trend_slopes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares trend of each sensor's first measure per hour."""
     return ops.trend_slopes(readings(spark, base_dir, distinct_positions=True))
