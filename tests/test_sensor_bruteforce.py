@@ -181,3 +181,12 @@ def test_asof_weather(case, spark):
         want.append((row.partition, row.offset, row.sensor_id, t.to_pydatetime(), row.measure_1, row.site, *found))
     got = [tuple(x) for x in ops.asof_weather_for_pm(r, table(spark, base, "sensors")).collect()]
     assert diff(got, want) == ([], [])
+
+
+def test_sensor_activity_counts_without_multiplying_rows(spark):
+    rows = [("weather-sensors", "a", s) for s in (0, 0, 3, 9, 10, 25)] + [("particulate-matter", "a", 7), ("weather-sensors", None, 1)]
+    readings = spark.createDataFrame(rows, "topic string, sensor_id string, s long").selectExpr("topic", "sensor_id", "timestamp_seconds(s) AS event_time")
+    activity = ops.sensor_activity(readings)
+    found = activity.selectExpr("topic", "sensor_id", "readings", "distinct_times", "unix_seconds(first_event)", "unix_seconds(last_event)", "windows")
+    assert {tuple(r) for r in found.collect()} == {("weather-sensors", "a", 6, 5, 0, 25, 3), ("particulate-matter", "a", 1, 1, 7, 7, 1)}
+    assert "Expand" not in activity._jdf.queryExecution().optimizedPlan().toString()
