@@ -6,8 +6,8 @@ import json
 
 import pytest
 
-from airpair.functions.expressions import air_quality_level
-from airpair.operators.ingest import parse_envelopes
+from airpair.functions.expressions import TIMESTAMP_PATTERN, air_quality_level
+from airpair.operators.ingest import parse_envelopes, valid_readings
 
 from envelopes import at, envelopes, pm, weather
 
@@ -80,3 +80,10 @@ def test_level_boundaries(spark, value, level):
     from pyspark.sql import functions as F
 
     assert spark.range(1).select(air_quality_level(F.lit(value))).first()[0] == level
+
+
+def test_checks_are_worked_out_once(spark):
+    """Dropping invalid envelopes doesn't repeat the checks that find them."""
+    readings = valid_readings(envelopes(spark, [(W, weather(1, 10, 1))]))
+    plan = readings._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(TIMESTAMP_PATTERN) == 1 and readings.count() == 1
