@@ -2,9 +2,10 @@
 
 The stream carries only ranges of batch ids, one small file each.  A micro-batch
 reads the envelopes of its range from the landed table, with the range as a
-filter at the scan, so nothing is copied and every task has work.  The jobs scope
-their work by the ``batch_id`` column, so a micro-batch that holds a range gives
-the same rows as one micro-batch per batch id.
+filter at the scan.  A range may lie in few files, which few tasks read, so its
+envelopes are dealt evenly over tasks of bounded size before a job parses them.
+The jobs scope their work by the ``batch_id`` column, so a micro-batch that holds
+a range gives the same rows as one micro-batch per batch id.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airpair.sources.tables import task_count
 
-#: Envelopes in a range, about; larger tables are replayed in more ranges.
+#: Envelopes in a range for each core, about; larger tables are replayed in more ranges.
 RANGE_ROWS = 2_000_000
 
 
@@ -23,10 +25,11 @@ class Replay:
     def __init__(self, messages: DataFrame, folder: str, ranges: int = 4):
         self.messages, self.folder, self.staged = messages, folder, 0
         lo, hi, rows = messages.agg(F.min("batch_id"), F.max("batch_id"), F.count("*")).first()
-        ranges = max(ranges, -(-rows // RANGE_ROWS))
+        ranges = max(ranges, -(-rows // (RANGE_ROWS * messages.sparkSession.sparkContext.defaultParallelism)))
         lo, hi = (0, 0) if lo is None else (int(lo), int(hi))
         width = -(-(hi - lo + 1) // ranges)
         self.bounds = [(start, start + width - 1) for start in range(lo, hi + 1, width)]
+        self.tasks = task_count(messages, -(-rows // len(self.bounds)))
 
     def stage(self, count: int | None = None) -> "Replay":
         """Offer the next ``count`` ranges to the stream, or all that are left."""
@@ -44,4 +47,4 @@ class Replay:
     def envelopes(self, batch: DataFrame) -> DataFrame:
         """The envelopes that a micro-batch of ranges stands for."""
         low, high = batch.agg(F.min("low"), F.max("high")).first()
-        return self.messages.where(F.col("batch_id").between(low, high))
+        return self.messages.where(F.col("batch_id").between(low, high)).repartition(self.tasks, "topic", "partition", "offset")

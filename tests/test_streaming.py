@@ -41,6 +41,15 @@ def test_stream_scopes_windows_by_batch_and_skips_empty_batches(spark, scratch):
     assert sorted(d for d in os.listdir(f"{scratch}/out") if d.startswith("batch_")) == ["batch_0", "batch_2", "batch_3", "batch_4"]
 
 
+def test_a_range_that_lies_in_one_file_is_read_by_many_tasks(spark, scratch):
+    rows = [(W, {**weather(i, 10, 1), "_batch": i // 100}) for i in range(400)]
+    envelopes(spark, rows).coalesce(1).write.parquet(f"{scratch}/landed")
+    replay = Replay(spark.read.parquet(f"{scratch}/landed"), f"{scratch}/in", ranges=2)
+    found = replay.envelopes(spark.createDataFrame([replay.bounds[0]], "low long, high long"))
+    shares = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 200 and len(shares) == spark.sparkContext.defaultParallelism and max(shares) < 60
+
+
 def test_stream_equals_static_pipeline(spark, scratch):
     df = split_case(spark)
     replay = Replay(df, f"{scratch}/in", ranges=2).stage()
