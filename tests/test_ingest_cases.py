@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from airpair.functions.expressions import TIMESTAMP_PATTERN, air_quality_level
-from airpair.operators.ingest import parse_envelopes, valid_readings
+from airpair.operators.ingest import once_per_position, parse_envelopes, valid_readings
 
 from envelopes import at, envelopes, pm, weather
 
@@ -87,3 +88,9 @@ def test_checks_are_worked_out_once(spark):
     readings = valid_readings(envelopes(spark, [(W, weather(1, 10, 1))]))
     plan = readings._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(TIMESTAMP_PATTERN) == 1 and readings.count() == 1
+
+
+def test_copies_are_removed_in_as_many_tasks_as_asked(spark):
+    rows = spark.range(3000).selectExpr("'t' AS topic", "0 AS partition", "id % 1000 AS offset").coalesce(1)
+    shares = [r["count"] for r in once_per_position(rows, 20).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 1000 and len(shares) == 20
