@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airpair.operators.ingest import JSON_OPTIONS, parse_envelopes
+from airpair.operators.ingest import JSON_OPTIONS, once_per_position, parse_envelopes
 
 #: Reasons for rejection that leave a payload one JSON object.
 OBJECTS = ("missing_key", "bad_timestamp", "bad_measure")
@@ -35,14 +35,15 @@ def last_of_each(fields: str) -> Column:
     return F.when(F.size(names) == F.size(F.array_distinct(names)), F.col(fields)).otherwise(F.filter(fields, lambda e, i: ~again(e, i)))
 
 
-def payload_field_profile(messages: DataFrame) -> DataFrame:
+def payload_field_profile(messages: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per topic, field and value type: messages that carry it, and when the first and last of them arrived.
 
     Every envelope position counts once.  Payloads need to be JSON objects and
     nothing more; keys and values that make a reading invalid are listed too.
+    ``tasks`` is that of ``once_per_position``.
     """
     parsed = parse_envelopes(messages).where(F.col("reason").isNull() | F.col("reason").isin(*OBJECTS))
     fields = parsed.select("topic", "partition", "offset", "arrival_time", typed_fields(F.col("value_text")).alias("fields"))
-    once = fields.dropDuplicates(["topic", "partition", "offset"])
+    once = once_per_position(fields, tasks)
     return once.select("topic", "arrival_time", F.inline(last_of_each("fields"))).groupBy("topic", "field", "json_type").agg(
         F.count(F.lit(1)).alias("messages"), F.min("arrival_time").alias("first_seen"), F.max("arrival_time").alias("last_seen"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airpair.operators import envelopes, fates, payload_fields
 from airpair.plans.common import VALID_READINGS_SQL, materialized, messages, readings, sql_hour, sql_window
+from airpair.sources.tables import task_count
 
 # Own fields of every JSON object with the type of their last value; NaN and infinity, which DuckDB can't read, become 0.
 PAYLOAD_FIELD_PROFILE_SQL = r"""WITH once AS (
@@ -111,7 +112,8 @@ def split_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def payload_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fields and value types that each topic's payloads carry, and since when."""
-    return payload_fields.payload_field_profile(messages(spark, base_dir))
+    landed = messages(spark, base_dir)
+    return payload_fields.payload_field_profile(landed, task_count(landed, landed.count()))
 
 
 def message_fates(spark: SparkSession, base_dir: str) -> DataFrame:
