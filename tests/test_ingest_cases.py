@@ -91,6 +91,6 @@ def test_checks_are_worked_out_once(spark):
 
 
 def test_copies_are_removed_in_as_many_tasks_as_asked(spark):
-    rows = spark.range(3000).selectExpr("'t' AS topic", "0 AS partition", "id % 1000 AS offset").coalesce(1)
+    rows = spark.range(3000).selectExpr("concat('t', id % 2) AS topic", "id % 2 AS partition", "id % 1000 AS offset").coalesce(1)
     shares = [r["count"] for r in once_per_position(rows, 20).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 1000 and len(shares) == 20
