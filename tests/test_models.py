@@ -13,6 +13,8 @@ from airpair.plans import pipeline_queries, sensor_queries, air_quality_queries
 from airpair.operators.models import two_way_offsets
 from airpair.plans.common import readings
 
+from envelopes import BASE, envelopes, pm
+
 
 @pytest.fixture(scope="module")
 def base(data_dir):
@@ -141,3 +143,19 @@ def test_offsets_of_sensors_linked_in_a_chain(spark):
     b = np.linalg.lstsq(design * np.sqrt(n)[:, None], total / np.sqrt(n), rcond=None)[0][11:]
     got = dict(map(tuple, two_way_offsets(spark.createDataFrame(cells, "window int, sensor int, n long, total double")).collect()))
     assert np.allclose([got[s] for s in range(12)], b - b.mean(), atol=1e-6)
+
+
+def parses_json(df):
+    return "from_json" in df._jdf.queryExecution().toString()
+
+
+def test_forecast_parses_envelopes_once(spark, scratch):
+    topic = "particulate-matter"
+    rows = [(topic, pm(s, v, 1)) for s, v in ((0, 10), (600, 20), (3000, 31.5), (3600, 40), (7000, 41.001), (7100, 7))]
+    envelopes(spark, rows).write.parquet(f"{scratch}/sensor_messages.parquet")
+    spark.createDataFrame([("P-1 ", "pm", "here", None, BASE, None, 1.0, 2.0, None, None)],
+                          "sensor_id string, kind string, site_code string, model string, installed_at timestamp, retired_at timestamp, "
+                          "latitude double, longitude double, elevation_m double, notes string").write.parquet(f"{scratch}/sensors.parquet")
+    got = m.next_hour_pm_forecast(spark, scratch)
+    assert not parses_json(got)
+    assert [(r.site_code, r.actual_pm2_5, r.baseline_pm2_5) for r in got.collect()] == [("here", 29.334, 20.5)]
