@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from airpair.functions.expressions import TIMESTAMP_PATTERN, air_quality_level
+from airpair.functions.expressions import NUMBER_TEXT_PATTERN, TIMESTAMP_PATTERN, air_quality_level
 from airpair.operators.ingest import once_per_position, parse_envelopes, valid_readings
 
 from envelopes import at, envelopes, pm, weather
@@ -94,3 +94,9 @@ def test_copies_are_removed_in_as_many_tasks_as_asked(spark):
     rows = spark.range(3000).selectExpr("concat('t', id % 2) AS topic", "id % 2 AS partition", "id % 1000 AS offset").coalesce(1)
     shares = [r["count"] for r in once_per_position(rows, 20).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(shares) == 1000 and len(shares) == 20
+
+
+def test_text_of_each_measure_is_judged_once(spark):
+    found = valid_readings(envelopes(spark, [("weather-sensors", weather(0, 1.5, " 2e1 "))]))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count(NUMBER_TEXT_PATTERN) == 2
+    assert [(r.measure_1, r.measure_2) for r in found.collect()] == [(1.5, 20.0)]
