@@ -53,6 +53,16 @@ def read_first_readings(spark: SparkSession, table_path: str) -> DataFrame:
     return read_epochs(spark, table_path, f"{READING_SCHEMA}, event_hour long").drop("event_hour", "epoch")
 
 
+def ranked_once(pm: DataFrame) -> DataFrame:
+    """The rank of each PM reading's level, once for each envelope position: from its first arrival.
+
+    Replayed envelopes are dealt by topic, partition and offset, so the grouping needs no shuffle of its own.
+    """
+    level = level_rank(air_quality_level(F.col("measure_1"))).cast("int").alias("rank")
+    return pm.groupBy("offset", "partition", "topic").agg(F.min(F.struct("batch_id", "event_time", "sensor_id", level)).alias("r")).select(
+        "partition", "offset", "r.*")
+
+
 def start_level_alerts(source: DataFrame, root: str, checkpoint: str, **options) -> StreamingQuery:
     """Rank every PM reading beside its sensor's reading before it, in order of batch, then event time.
 
@@ -66,9 +76,7 @@ def start_level_alerts(source: DataFrame, root: str, checkpoint: str, **options)
     def rank(envelopes: DataFrame, epoch_id: int) -> None:
         spark = envelopes.sparkSession
         pm = valid_readings(envelopes).where((F.col("topic") == PM_TOPIC) & F.col("sensor_id").isNotNull())
-        level = level_rank(air_quality_level(F.col("measure_1"))).cast("int").alias("rank")
-        once = pm.groupBy("partition", "offset").agg(F.min(F.struct("batch_id", "event_time", "sensor_id", level)).alias("r")).select(
-            "partition", "offset", "r.*").persist()
+        once = ranked_once(pm).persist()
         try:
             least = once.agg(F.min("offset")).first()[0]
             known = read_epochs(spark, f"{root}/readings", RANKED_SCHEMA, before=epoch_id).where(F.col("offset") >= F.lit(least))
@@ -77,7 +85,11 @@ def start_level_alerts(source: DataFrame, root: str, checkpoint: str, **options)
             rows = new.unionByName(last.select(new.columns)).withColumn("_chunk", F.floor(F.col("batch_id") / BATCHES_TOGETHER))
             ranked = previous_values(rows, ["sensor_id"], order, ["rank"]).where(F.col("epoch") == epoch_id)
             write_epoch(ranked.select("sensor_id", *order, "rank", F.col("prev_rank").alias("previous")), f"{root}/readings", epoch_id)
-            newest = rows.groupBy("sensor_id").agg(F.max(F.struct(*order, "rank")).alias("r")).select("sensor_id", "r.*")
+            written = read_epochs(spark, f"{root}/readings", RANKED_SCHEMA).where(F.col("epoch") == epoch_id)
+            seen = written.unionByName(last).select("sensor_id", *order, "rank")
+            ends = seen.groupBy("sensor_id").agg(F.max("batch_id").alias("batch_id"))  # leaves few rows to put in order
+            newest = seen.join(ends, ["sensor_id", "batch_id"], "left_semi").groupBy("sensor_id").agg(
+                F.max(F.struct(*order, "rank")).alias("r")).select("sensor_id", "r.*")
             write_epoch(newest, f"{root}/levels", epoch_id)
         finally:
             once.unpersist()

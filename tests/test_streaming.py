@@ -115,6 +115,15 @@ def test_level_alerts_carry_state_across_batches(spark, scratch, ranges):
         (1, "good", "unhealthy_sensitive"), (2, "unhealthy_sensitive", "unhealthy"), (4, "good", "unhealthy")]
 
 
+def test_copies_of_dealt_envelopes_are_found_without_another_shuffle(spark, scratch):
+    df = envelopes(spark, [(P, {**pm(i, 40, 1), "_batch": 0}) for i in range(20)])
+    replay = Replay(df.unionByName(df.withColumn("batch_id", F.lit(1).cast("long"))), f"{scratch}/in", ranges=1)
+    dealt = replay.envelopes(spark.createDataFrame([replay.bounds[0]], "low long, high long"))
+    found = stateful.ranked_once(valid_readings(dealt).where(F.col("topic") == P))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.offset, r.batch_id, r["rank"]) for r in found.collect()) == [(i, 0, 2) for i in range(20)]
+
+
 def test_dedup_keeps_first_arrival_and_late_readings(spark, scratch):
     rows = [(W, {**weather(50_400, 10, 1), "_batch": 0}), (W, {**weather(50_400, 10, 1), "_batch": 1}), (W, {**weather(2, 10, 1), "_batch": 1}),
             (W, {**weather(2, 10, 1), "_batch": 2}), (W, {**weather(50_400, 11, 1), "_batch": 2})]
