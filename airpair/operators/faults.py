@@ -22,7 +22,10 @@ FAULT_KINDS = ("stuck", "spike", "drift")
 
 
 def unit_features(readings: DataFrame, unit_seconds: int = UNIT_SECONDS) -> DataFrame:
-    """Behaviour features per (topic, sensor, window of ``unit_seconds``)."""
+    """Behaviour features per (topic, sensor, window of ``unit_seconds``).
+
+    The measures of each window are written once into the session's checkpoint folder.
+    """
     r = named_sensors(readings).withColumn("_w", epoch_floor(F.col("event_time"), unit_seconds))
     unit = [*SENSOR_KEYS, "_w"]
     order = Window.partitionBy(*unit).orderBy("event_time", "partition", "offset")
@@ -39,7 +42,7 @@ def unit_features(readings: DataFrame, unit_seconds: int = UNIT_SECONDS) -> Data
         F.avg(same).alias("repeat_share"),
         F.max(jump).alias("max_jump"),
         F.avg(jump).alias("mean_jump"),
-    )
+    ).checkpoint()  # read several times below
     fleet = u.groupBy("topic", "_w").agg(F.avg("mean_1").alias("_fm"), F.stddev_pop("mean_1").alias("_fs"),
                                          F.expr("percentile_approx(std_1, 0.5)").alias("_fstd"))
     own = u.groupBy(*SENSOR_KEYS).agg(F.expr("percentile_approx(mean_1, 0.5)").alias("_om"),

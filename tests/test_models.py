@@ -10,6 +10,8 @@ import pytest
 
 from airpair.plans import model_queries as m
 from airpair.plans import pipeline_queries, sensor_queries, air_quality_queries
+from airpair.operators.faults import unit_features
+from airpair.operators.ingest import valid_readings
 from airpair.operators.models import two_way_offsets
 from airpair.plans.common import readings
 
@@ -159,3 +161,9 @@ def test_forecast_parses_envelopes_once(spark, scratch):
     got = m.next_hour_pm_forecast(spark, scratch)
     assert not parses_json(got)
     assert [(r.site_code, r.actual_pm2_5, r.baseline_pm2_5) for r in got.collect()] == [("here", 29.334, 20.5)]
+
+
+def test_unit_features_parse_envelopes_once(spark):
+    found = unit_features(valid_readings(envelopes(spark, [("particulate-matter", pm(s, s, 1)) for s in (0, 5, 601)])))
+    assert not parses_json(found)
+    assert sorted((r.n, r.range_1) for r in found.collect()) == [(1, 0.0), (2, 5.0)]
